@@ -51,26 +51,27 @@ def model_cursor(target: DataFrame | None, column: str = "starred_at") -> DataFr
 
 
 def on_or_after_cursor_date(time_col: Column, cursor_col: Column) -> Column:
-    """True when ``time_col``'s UTC date is on or after the cursor's; always true without cursor.
+    """True when ``time_col``'s UTC date is on or after the cursor's, or there is no cursor.
 
-    A NULL time never passes a real cursor.
+    Without a cursor every record passes; with one, a NULL time never does.
     """
-    return cursor_col.isNull() | (utc_date(time_col) >= utc_date(cursor_col))
+    return cursor_col.isNull() | (time_col.isNotNull() & (utc_date(time_col) >= utc_date(cursor_col)))
 
 
 def cursor_filter(records: DataFrame, cursor: DataFrame, time_col: Column,
                   by: Sequence[str] = ()) -> DataFrame:
     """Keep records whose time falls on or after the cursor's UTC date.
 
-    ``cursor`` has column ``cursor`` and, with ``by``, one row per group: records of a group
-    without a cursor row are all kept. Records whose time is NULL are dropped.
+    ``cursor`` has column ``cursor`` and, with ``by``, one row per group; records of a group
+    without a cursor are all kept. The global cursor is a one-row frame and is broadcast; the
+    per-group cursors are an aggregate, which adaptive execution broadcasts when small.
     """
     cols = records.columns
     if by:
         joined = records.join(cursor.select(*by, "cursor"), list(by), "left")
     else:
         joined = records.crossJoin(F.broadcast(cursor.select("cursor")))
-    return joined.filter(time_col.isNotNull() & on_or_after_cursor_date(time_col, F.col("cursor"))).select(*cols)
+    return joined.filter(on_or_after_cursor_date(time_col, F.col("cursor"))).select(*cols)
 
 
 def record_order(arrival: str = "load_id") -> list[Column]:
@@ -141,7 +142,7 @@ def enriched_run(raw: DataFrame, high_water: DataFrame | None = None,
 def replace_by_surrogate_key(target: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Drop target rows whose ``stargazer_pk`` occurs among ``new_rows``; add all new rows."""
     keys = new_rows.select("stargazer_pk").distinct()
-    kept = target.select(*ENRICHED_COLUMNS).join(keys, "stargazer_pk", "left_anti")
+    kept = target.select(*ENRICHED_COLUMNS).join(keys, "stargazer_pk", "left_anti").select(*ENRICHED_COLUMNS)
     return kept.unionByName(new_rows.select(*ENRICHED_COLUMNS))
 
 
@@ -161,3 +162,31 @@ def dedupe_history(history: DataFrame) -> DataFrame:
         with_id, ["user_id", "repo_name"],
         [F.col("loaded_at"), F.col("starred_at"), F.col("login"), not_null_first("user_type")],
     ).select(*RAW_COLUMNS)
+
+
+def load_step_counts(raw: DataFrame, records: DataFrame) -> DataFrame:
+    """Per load of ``records``, applied in ascending ``load_id`` onto ``raw``: the counts.
+
+    Keys are never deleted, so a key is new to the table at load L exactly when it is absent
+    from ``raw`` and L is the first load holding it. That gives records, inserted, replaced
+    and rows_after for every load from one grouping, without replaying the loads.
+    """
+    from pyspark.sql import Window
+
+    raw_keys = raw.select(*RAW_KEY).distinct().withColumn("_in_raw", F.lit(True))
+    per_key = records.groupBy("load_id", *RAW_KEY).agg(F.count(F.lit(1)).alias("_rows"))
+    first_load = records.groupBy(*RAW_KEY).agg(F.min("load_id").alias("_first"))
+    flagged = per_key.join(first_load, list(RAW_KEY)).join(raw_keys, list(RAW_KEY), "left")
+    is_new = F.col("_in_raw").isNull() & (F.col("load_id") == F.col("_first"))
+    counts = flagged.groupBy("load_id").agg(
+        F.sum("_rows").cast("bigint").alias("records"),
+        F.count_if(is_new).alias("inserted"),
+        F.count_if(~is_new).alias("replaced"),
+    )
+    base_rows = raw.agg(F.count(F.lit(1)).alias("_base"))
+    # One row per load: a window over a table of that size needs no partitioning.
+    running = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.crossJoin(base_rows).select(
+        "load_id", "records", "inserted", "replaced",
+        (F.col("_base") + F.sum("inserted").over(running)).alias("rows_after"),
+    )

@@ -57,5 +57,5 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     once and never shuffled for a daily load.
     """
     batch_keys = batch.select(*keys)
-    kept = target.join(batch_keys, on=list(keys), how="left_anti")
+    kept = target.join(batch_keys, on=list(keys), how="left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
