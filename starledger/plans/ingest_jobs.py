@@ -299,7 +299,8 @@ def replay_record_loads(spark: SparkSession, folder: str) -> DataFrame:
                         new_run_dir(spark, "replay_record_loads"))
 
 
-def _ingest_sql(per_repo: bool) -> str:
+def ingest_batch_sql(per_repo: bool) -> str:
+    """Reference SQL of the kept ingest batch: one winning record per key, stamped with run_at."""
     from starledger.plans.crawl_reports import FLATTEN_PAGES_SQL
 
     if per_repo:
@@ -315,10 +316,17 @@ k AS (SELECT * FROM j WHERE login IS NOT NULL AND (cursor IS NULL OR (starred_at
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY login, repo_name
                                                   ORDER BY fetched_at DESC, page ASC, pos ASC) AS rn FROM k) x
       WHERE rn = 1)
+SELECT login, user_id, user_type, repo_name, starred_at, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS loaded_at FROM w
+"""
+
+
+def _ingest_sql(per_repo: bool) -> str:
+    return f"""
+WITH w AS ({ingest_batch_sql(per_repo)})
 SELECT login, user_id, user_type, repo_name, starred_at, loaded_at FROM raw_stars r
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.login = r.login AND w.repo_name = r.repo_name)
 UNION ALL
-SELECT login, user_id, user_type, repo_name, starred_at, TIMESTAMPTZ '2027-01-01 00:00:00+00' FROM w
+SELECT login, user_id, user_type, repo_name, starred_at, loaded_at FROM w
 """
 
 

@@ -42,14 +42,18 @@ SELECT user_type, count(*) AS occurrences FROM raw_stars
 WHERE user_type IS NOT NULL AND user_type NOT IN ('User', 'Bot') GROUP BY user_type
 """
 
-CHECK_SUITE_SQL = f"""
-WITH e AS ({_ENRICHED}), r AS ({_ROLLUP}), t AS (
+def check_suite_sql(raw: str = "raw_stars") -> str:
+    """Reference SQL of the thirteen declared tests over a raw source (a table or subquery)."""
+    enriched = _ENRICHED.replace("FROM raw_stars", f"FROM {raw} raw_src")
+    rollup = _ROLLUP.replace(_ENRICHED, enriched)
+    return f"""
+WITH e AS ({enriched}), r AS ({rollup}), t AS (
   SELECT 'base' AS layer, 'user_id' AS column_name, 'not_null' AS test_name,
-         (SELECT count(*) FROM raw_stars WHERE user_id IS NULL) AS failures
-  UNION ALL SELECT 'base', 'user_type', 'not_null', (SELECT count(*) FROM raw_stars WHERE user_type IS NULL)
-  UNION ALL SELECT 'base', 'repo_name', 'not_null', (SELECT count(*) FROM raw_stars WHERE repo_name IS NULL)
+         (SELECT count(*) FROM {raw} raw_src WHERE user_id IS NULL) AS failures
+  UNION ALL SELECT 'base', 'user_type', 'not_null', (SELECT count(*) FROM {raw} raw_src WHERE user_type IS NULL)
+  UNION ALL SELECT 'base', 'repo_name', 'not_null', (SELECT count(*) FROM {raw} raw_src WHERE repo_name IS NULL)
   UNION ALL SELECT 'base', 'user_type', 'accepted_values',
-    (SELECT count(*) FROM raw_stars WHERE user_type IS NOT NULL AND user_type NOT IN ('User', 'Bot'))
+    (SELECT count(*) FROM {raw} raw_src WHERE user_type IS NOT NULL AND user_type NOT IN ('User', 'Bot'))
   UNION ALL SELECT 'enriched', 'stargazer_pk', 'unique',
     (SELECT count(*) FROM (SELECT stargazer_pk FROM e WHERE stargazer_pk IS NOT NULL
                            GROUP BY 1 HAVING count(*) > 1))
@@ -68,6 +72,9 @@ SELECT layer, column_name, test_name, failures, CASE WHEN failures = 0 THEN 'pas
 FROM t
 """
 
+
+CHECK_SUITE_SQL = check_suite_sql()
+
 SOURCE_FRESHNESS_SQL = """
 WITH m AS (SELECT max(starred_at) AS newest FROM raw_stars),
 a AS (SELECT newest, epoch_us(TIMESTAMPTZ '2026-11-01 06:00:00+00') - epoch_us(newest) AS us FROM m)
