@@ -29,3 +29,100 @@ def infer_record_schema(pages: DataFrame, landing: str) -> DataFrame:
 def read_landed_responses(spark, path: str) -> DataFrame:
     """Landed responses under ``path`` read with their declared schema."""
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+
+
+# Quota headers of the listing API.
+REMAINING_HEADER = "X-RateLimit-Remaining"
+RESET_HEADER = "X-RateLimit-Reset"
+
+
+def classify_body(body: str | None, rate_remaining: int | None) -> str:
+    """Python twin of ``operators.pages.response_class`` for one response, used while walking."""
+    return _walk_classifier()(body, rate_remaining)
+
+
+def _walk_classifier():
+    """The classifier as a closure, so executors receive it by value with the walk."""
+    import json
+
+    def classify(body, rate_remaining):
+        try:
+            value = json.loads(body) if body is not None else None
+        except ValueError:
+            return "malformed"
+        if isinstance(value, list):
+            return "empty" if not value else "data"
+        if isinstance(value, dict) and isinstance(value.get("message"), str):
+            quota = 999 if rate_remaining is None else rate_remaining
+            if quota < 50:
+                return "rate_limited"
+            return "page_cap" if "pagination is limited" in value["message"] else "error"
+        return "malformed"
+
+    return classify
+
+
+def http_fetch(base_url: str, token: str | None = None, timeout: float = 30.0):
+    """A fetch function for ``paged_fetch`` that calls a paged star-listing HTTP endpoint.
+
+    ``GET {base_url}/repos/{owner}/{repo}/stargazers?per_page=..&page=..`` with the
+    star-time media type; returns (body, remaining quota, quota reset epoch seconds).
+    """
+    import urllib.error
+    import urllib.request
+
+    def fetch(repo_name: str, page: int, per_page: int):
+        url = f"{base_url.rstrip('/')}/repos/{repo_name}/stargazers?per_page={per_page}&page={page}"
+        headers = {"Accept": "application/vnd.github.star+json"}
+        if token:
+            headers["Authorization"] = f"Bearer {token}"
+        request = urllib.request.Request(url, headers=headers)
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as resp:
+                body, hdrs = resp.read().decode("utf-8", "replace"), resp.headers
+        except urllib.error.HTTPError as err:
+            body, hdrs = err.read().decode("utf-8", "replace"), err.headers
+        remaining = hdrs.get(REMAINING_HEADER)
+        reset = hdrs.get(RESET_HEADER)
+        return body, int(remaining) if remaining else None, int(reset) if reset else None
+
+    return fetch
+
+
+def paged_fetch(repos: DataFrame, fetch, per_page: int = 100, crawl_base: int = 0) -> DataFrame:
+    """Walk each repository's paged listing on the executors and land every response.
+
+    ``repos`` has ``repo_name`` (and optionally ``crawl_id``); ``fetch(repo_name, page,
+    per_page)`` returns (body, rate_remaining, rate_reset). A walk takes pages 1, 2, ...
+    until a terminal response (empty, page cap, error, malformed) or a rate limit, which is
+    landed too so that the refetch schedule can resume it. Repositories are spread over
+    tasks by hash, so walks run in parallel; landed rows follow ``RESPONSE_SCHEMA``.
+    """
+    import datetime as dt
+    import zlib
+
+    import pandas as pd
+
+    cols = [f.name for f in RESPONSE_SCHEMA.fields]
+    classify = _walk_classifier()
+    has_crawl = "crawl_id" in repos.columns
+    source = repos.select("repo_name", *(["crawl_id"] if has_crawl else [])).distinct()
+    n = max(1, source.sparkSession.sparkContext.defaultParallelism)
+    source = source.repartition(n, "repo_name")
+
+    def walk(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                crawl_id = int(row.crawl_id) if has_crawl else crawl_base + zlib.crc32(row.repo_name.encode())
+                page = 1
+                while True:
+                    body, remaining, reset = fetch(row.repo_name, page, per_page)
+                    out.append((crawl_id, row.repo_name, page, 1, dt.datetime.now(dt.timezone.utc),
+                                remaining, reset, body))
+                    if classify(body, remaining) != "data":
+                        break
+                    page += 1
+            yield pd.DataFrame(out, columns=cols)
+
+    return source.mapInPandas(walk, RESPONSE_SCHEMA)
