@@ -4,9 +4,11 @@ from starledger.functions.columns import (
     epoch_ntz,
     SURROGATE_NULL,
     days_floor_between,
+    instant_literal,
     iso_instant,
     load_date,
     month_bucket,
+    ntz_literal,
     repo_full_name,
     retry_after_seconds,
     seconds_between,
@@ -20,9 +22,11 @@ __all__ = [
     "epoch_ntz",
     "SURROGATE_NULL",
     "days_floor_between",
+    "instant_literal",
     "iso_instant",
     "load_date",
     "month_bucket",
+    "ntz_literal",
     "repo_full_name",
     "retry_after_seconds",
     "seconds_between",

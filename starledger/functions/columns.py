@@ -20,7 +20,19 @@ SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 def epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as ``timestamp_ntz``: the default high-water mark."""
-    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(1970, 1, 1))
+
+
+def instant_literal(value: dt.datetime) -> Column:
+    """A ``timestamp`` literal of an instant; a naive value is read as UTC, never as local time."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock value, built from text so no zone applies."""
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 # ISO-8601 date-time with an explicit offset: Z or +hh:mm / -hh:mm, optional fraction.

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions import instant_literal
 from starledger.operators.keyed import latest_per_key
 
 STAR_EVENT = "WatchEvent"
@@ -26,7 +27,7 @@ def tracked_archive_stars(archive: DataFrame, tracked: DataFrame, before: dt.dat
     """
     names = tracked.select("repo_id", F.col("repo_name").alias("tracked_name"))
     return (
-        archive_stars(archive).filter(F.col("created_at") < F.lit(before))
+        archive_stars(archive).filter(F.col("created_at") < instant_literal(before))
         .join(names, "repo_id")
         .select(F.col("actor_login").alias("login"), F.col("actor_id").alias("user_id"),
                 F.col("tracked_name").alias("repo_name"), F.col("created_at").alias("starred_at"))
@@ -67,7 +68,7 @@ def archive_backfill(archive: DataFrame, tracked: DataFrame, raw: DataFrame, cut
     One row per (user_id, repo_name): latest star, then the live source, then greatest login.
     """
     old = tracked_archive_stars(archive, tracked, cutover).withColumn("source", F.lit("archive"))
-    live = raw.filter(F.col("user_id").isNotNull() & (F.col("starred_at") >= F.lit(cutover))).select(
+    live = raw.filter(F.col("user_id").isNotNull() & (F.col("starred_at") >= instant_literal(cutover))).select(
         "login", "user_id", "repo_name", "starred_at", F.lit("live").alias("source"))
     both = old.unionByName(live)
     return latest_per_key(
@@ -85,7 +86,7 @@ def archive_reconciliation(archive: DataFrame, tracked: DataFrame, raw: DataFram
     """
     a = tracked_archive_stars(archive, tracked, until).select(
         "user_id", "repo_name", "starred_at", F.lit(True).alias("in_a"), F.lit(False).alias("in_r"))
-    r = raw.filter(F.col("user_id").isNotNull() & (F.col("starred_at") < F.lit(until))).select(
+    r = raw.filter(F.col("user_id").isNotNull() & (F.col("starred_at") < instant_literal(until))).select(
         "user_id", "repo_name", "starred_at", F.lit(False).alias("in_a"), F.lit(True).alias("in_r"))
     by_time = a.unionByName(r).groupBy("user_id", "repo_name", "starred_at").agg(
         F.bool_or("in_a").alias("in_a"), F.bool_or("in_r").alias("in_r"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions import month_bucket, utc_wall_clock
+from starledger.functions import instant_literal, month_bucket, utc_wall_clock
 
 # Bins of the one-permutation MinHash sketch used for approximate overlap.
 SKETCH_BINS = 1024
@@ -246,7 +246,7 @@ def repo_star_velocity(raw: DataFrame) -> DataFrame:
 def trending_repos(raw: DataFrame, as_of: dt.datetime, k: int = 10) -> DataFrame:
     """The ``k`` repositories with most stars in the 7 days to ``as_of``, and growth on the week before."""
     t = F.col("starred_at")
-    end = F.lit(as_of).cast("timestamp")
+    end = instant_literal(as_of)
     week = F.make_dt_interval(F.lit(7))
     recent = (t > end - week) & (t <= end)
     previous = (t > end - week - week) & (t <= end - week)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import iso_instant, seconds_between
+from starledger.functions import instant_literal, iso_instant, seconds_between
 
 WARN_AFTER = dt.timedelta(hours=25)
 ERROR_AFTER = dt.timedelta(hours=49)
@@ -149,7 +149,7 @@ def freshness_status(age_micros) -> F.Column:
 
 def source_freshness(raw: DataFrame, now: dt.datetime, column: str = "starred_at") -> DataFrame:
     """One row: the newest event time, its age in whole seconds at ``now``, and a status."""
-    now_col = F.lit(now).cast("timestamp")
+    now_col = instant_literal(now)
     newest = raw.agg(F.max(column).alias("newest"))
     age_micros = F.unix_micros(now_col) - F.unix_micros(F.col("newest"))
     return newest.select(
@@ -161,7 +161,7 @@ def source_freshness(raw: DataFrame, now: dt.datetime, column: str = "starred_at
 
 def freshness_by_repo(tracked: DataFrame, raw: DataFrame, now: dt.datetime) -> DataFrame:
     """Freshness per tracked repository; a repository without rows is ``error``."""
-    now_col = F.lit(now).cast("timestamp")
+    now_col = instant_literal(now)
     newest = raw.groupBy("repo_name").agg(F.max("starred_at").alias("newest"))
     age_micros = F.unix_micros(now_col) - F.unix_micros(F.col("newest"))
     return tracked.select("repo_name").join(newest, "repo_name", "left").select(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions import days_floor_between
+from starledger.functions import days_floor_between, ntz_literal
 
 
 def repos_by_stars(raw: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def user_cohorts(rollup: DataFrame) -> DataFrame:
 
 def engagement_span(rollup: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per rollup row: whole days from first to last star, and from the last star to ``as_of``."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     return rollup.select(
         "username", "user_id",
         days_floor_between("last_starred_at", "first_starred_at", ntz=True).alias("span_days"),

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import instant_literal
 from starledger.operators import layers, quality
 from starledger.operators.incremental import RAW_COLUMNS
 from starledger.operators.pages import star_records_from_pages
@@ -112,7 +113,7 @@ def rebuild_raw(pages_df: DataFrame, run_at: dt.datetime) -> DataFrame:
     """The raw table rebuilt from landed responses alone: latest record per key, no cursor."""
     records = star_records_from_pages(pages_df).filter(F.col("login").isNotNull())
     return page_record_winners(records).select(
-        *[c for c in RAW_COLUMNS if c != "loaded_at"], F.lit(run_at).cast("timestamp").alias("loaded_at"))
+        *[c for c in RAW_COLUMNS if c != "loaded_at"], instant_literal(run_at).alias("loaded_at"))
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

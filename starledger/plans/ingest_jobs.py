@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import iso_instant
+from starledger.functions import instant_literal, iso_instant
 from starledger.operators import incremental, layers
 from starledger.operators.incremental import RAW_COLUMNS, RAW_KEY
 from starledger.operators.keyed import latest_per_key, upsert_by_key
@@ -164,7 +164,7 @@ def two_run_enrich(spark: SparkSession, raw: DataFrame, run_dir: str, cutoff: dt
     Run 2 reads the high-water mark of the written run-1 table, keeps rows strictly after it
     (less ``lookback``), replaces run-1 rows by surrogate key and writes the new table.
     """
-    first = write_table(incremental.enriched_run(raw.filter(F.col("loaded_at") < F.lit(cutoff))),
+    first = write_table(incremental.enriched_run(raw.filter(F.col("loaded_at") < instant_literal(cutoff))),
                         f"{run_dir}/enriched_v1", layers.ENRICHED_COMMENTS)
     mark = incremental.model_cursor(first)
     second = incremental.enriched_run(raw, mark, lookback)
@@ -223,7 +223,7 @@ def ingest_pages(spark: SparkSession, pages_df: DataFrame, raw: DataFrame | None
     global_cursor = None if raw is None else raw.agg(F.max("starred_at")).first()[0]
     batch = page_record_winners(kept).select(
         "login", "user_id", "user_type", "repo_name", "starred_at",
-        F.lit(run_at).cast("timestamp").alias("loaded_at"))
+        instant_literal(run_at).alias("loaded_at"))
     batch = write_table(batch, f"{out_path}_batch")
     if batch.isEmpty():
         log.info("ingest: cursor %s, no records kept; raw table unchanged", global_cursor)
