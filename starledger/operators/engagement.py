@@ -174,12 +174,19 @@ def approx_repo_similarity(raw: DataFrame, bins: int = SKETCH_BINS) -> DataFrame
     return est
 
 
-def approx_distinct_stargazers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per repository and month, bots included."""
+def approx_distinct_stargazers(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct accounts per repository and month, bots included.
+
+    A DataSketches HLL sketch per group: small groups are counted in its coupon modes,
+    which are exact in practice, and large ones keep about 0.8% relative error at
+    ``lg_config_k = 14``. Sketches combine map-side and stay small for small groups.
+    """
     rows = raw.filter(F.col("user_id").isNotNull() & F.col("starred_at").isNotNull())
-    return rows.groupBy(
+    sketches = rows.groupBy(
         "repo_name", month_bucket(utc_wall_clock("starred_at")).alias("month"),
-    ).agg(F.approx_count_distinct("user_id", rsd).alias("stargazers"))
+    ).agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
+    return sketches.select("repo_name", "month",
+                           F.round(F.hll_sketch_estimate("sketch")).cast("bigint").alias("stargazers"))
 
 
 def star_gaps(raw: DataFrame) -> DataFrame:
