@@ -51,10 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    # The setting is static once the session exists, so the context's folder is set instead.
     root = tempfile.mkdtemp(prefix="starledger-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
