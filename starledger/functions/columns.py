@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 
-
 def epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as ``timestamp_ntz``: the default high-water mark."""
     return ntz_literal(dt.datetime(1970, 1, 1))
@@ -48,9 +47,9 @@ def _col(c) -> Column:
 
 def utc_wall_clock(ts) -> Column:
     """``timestamp`` instant -> ``timestamp_ntz`` holding its UTC wall-clock time."""
-    micros = F.unix_micros(_col(ts))
-    seconds = (micros.cast("decimal(20,0)") / F.lit(_MICROS_PER_SECOND)).cast("decimal(18,6)")
-    return epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    # One-microsecond interval times the epoch microseconds: exact long arithmetic, and a
+    # ``timestamp_ntz`` plus an interval never consults a zone.
+    return epoch_ntz() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(_col(ts))
 
 
 def utc_date(ts) -> Column:
