@@ -27,19 +27,21 @@ def human_stars(raw: DataFrame) -> DataFrame:
     )
 
 
-def star_pairs(raw: DataFrame) -> DataFrame:
+def star_pairs(raw: DataFrame, with_username: bool = True) -> DataFrame:
     """One row per human (user_id, repo_name) at its earliest star; username of that row.
 
-    On a tie at the earliest time the greatest username is taken.
+    On a tie at the earliest time the greatest username is taken. Reports that do not show
+    the name pass ``with_username=False``: picking a string per group needs a sort-based
+    aggregate, while the earliest time alone is a hash aggregate.
     """
-    earliest_then_name = F.struct((-F.unix_micros("starred_at")).alias("t"), F.col("login").alias("n"))
-    pairs = human_stars(raw).groupBy("user_id", "repo_name").agg(
-        F.max_by("login", earliest_then_name).alias("username"),
-        F.min("starred_at").alias("first_star"),
-    )
+    aggs = [F.min("starred_at").alias("first_star")]
+    if with_username:
+        earliest_then_name = F.struct((-F.unix_micros("starred_at")).alias("t"), F.col("login").alias("n"))
+        aggs.append(F.max_by("login", earliest_then_name).alias("username"))
+    pairs = human_stars(raw).groupBy("user_id", "repo_name").agg(*aggs)
     ntz = utc_wall_clock("first_star")
-    return pairs.select("user_id", "repo_name", "username", ntz.alias("starred_at"),
-                        month_bucket(ntz).alias("starred_month"))
+    return pairs.select("user_id", "repo_name", *(["username"] if with_username else []),
+                        ntz.alias("starred_at"), month_bucket(ntz).alias("starred_month"))
 
 
 def star_growth(pairs: DataFrame) -> DataFrame:

@@ -110,12 +110,14 @@ SELECT * FROM r WHERE rank <= 3
 
 def star_growth(spark: SparkSession, folder: str) -> DataFrame:
     """New and cumulative human stars per repository and month."""
-    return engagement.star_growth(engagement.star_pairs(raw_stars(spark, folder)))
+    pairs = engagement.star_pairs(raw_stars(spark, folder), with_username=False)
+    return engagement.star_growth(pairs)
 
 
 def new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
     """Per repository and month, stars from new versus returning accounts."""
-    return engagement.new_vs_returning(engagement.star_pairs(raw_stars(spark, folder)))
+    pairs = engagement.star_pairs(raw_stars(spark, folder), with_username=False)
+    return engagement.new_vs_returning(pairs)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +127,8 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_repo_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Which repository humans star next after a given one."""
-    return engagement.next_repo_transitions(engagement.star_pairs(raw_stars(spark, folder)))
+    pairs = engagement.star_pairs(raw_stars(spark, folder), with_username=False)
+    return engagement.next_repo_transitions(pairs)
 
 
 def early_adopters(spark: SparkSession, folder: str) -> DataFrame:
