@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import instant_literal, iso_instant
+from starledger.functions import instant_literal, iso_instant, utc_date
 from starledger.operators import incremental, layers
 from starledger.operators.incremental import RAW_COLUMNS, RAW_KEY
 from starledger.operators.keyed import latest_per_key, upsert_by_key
@@ -27,7 +26,13 @@ from starledger.plans.common import (
     star_records,
 )
 from starledger.session import new_run_dir
-from starledger.sources.tables import append_table, read_table_or_none, write_table
+from starledger.sources.tables import (
+    append_table,
+    is_written,
+    overwrite_partitions,
+    read_table_or_none,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -259,38 +264,108 @@ def incremental_ingest_per_repo(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS")) if "://" not in path else False
+# The replayed raw table is partitioned by each key's home month: the UTC month of its star
+# time when the key was first stored. A replacement stays in its key's home, so a row never
+# moves and no partition ever empties; new keys go to the month of their own star time. A
+# daily load of recent stars therefore rewrites only the few months its keys live in.
+HOME = "home_month"
+REPORT_SCHEMA = ("load_id bigint, records bigint, cursor_before timestamp, inserted bigint, replaced bigint, "
+                 "rows_after bigint, cursor_after timestamp")
+
+
+def star_month(ts: str = "starred_at"):
+    """UTC year and month of an instant as ``yyyymm`` (NULL for a NULL time)."""
+    day = utc_date(F.col(ts))
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def replayed_raw(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The raw table as the replay in ``run_dir`` has left it so far."""
+    return spark.read.parquet(f"{run_dir}/raw_stars").select(*RAW_COLUMNS)
+
+
+def _in_months(months: set):
+    known = [m for m in months if m is not None]
+    cond = F.col(HOME).isin(known) if known else F.lit(False)
+    return cond | F.col(HOME).isNull() if None in months else cond
+
+
+def _month_maxima(table: DataFrame) -> dict:
+    return {r[0]: r[1] for r in table.groupBy(HOME).agg(F.max("starred_at")).collect()}
+
+
+def _greatest(maxima: dict):
+    known = [v for v in maxima.values() if v is not None]
+    return max(known) if known else None
+
+
+def _merge_load(spark: SparkSession, table_path: str, records: DataFrame, load_id: int,
+                step_dir: str) -> DataFrame:
+    """Stage the months that load ``load_id`` touches, merged with its winning records."""
+    stored = spark.read.parquet(table_path)
+    winners = incremental.records_as_raw(
+        incremental.dedupe_records(records.filter(F.col("load_id") == F.lit(load_id))))
+    homes = stored.select(*RAW_KEY, HOME).join(winners.select(*RAW_KEY), list(RAW_KEY), "left_semi")
+    homed = winners.join(homes, list(RAW_KEY), "left").withColumn(HOME, F.coalesce(F.col(HOME), star_month()))
+    batch = write_table(homed.select(*RAW_COLUMNS, HOME), f"{step_dir}/batch")
+    touched = {r[0] for r in batch.select(HOME).distinct().collect()}
+    kept = stored.filter(_in_months(touched)).join(batch.select(*RAW_KEY), list(RAW_KEY), "left_anti")
+    return write_table(kept.select(*RAW_COLUMNS, HOME).unionByName(batch), f"{step_dir}/merged",
+                       partition_by=[HOME])
 
 
 def replay_loads(spark: SparkSession, raw: DataFrame, records: DataFrame, run_dir: str) -> DataFrame:
     """Apply each load of ``records`` in ascending ``load_id`` order onto ``raw``.
 
-    Counts for every load come from one grouping (``load_step_counts``); each step then
-    writes the table after its load and reads back only its newest star time. A rerun with
-    the same ``run_dir`` resumes after the last load whose table was fully written. The
-    per-load counts (one row per daily load) are the only rows brought to the driver.
+    The table lives at ``{run_dir}/raw_stars``, partitioned by home month (``HOME``). Each
+    load is reduced to one record per key; the homes of its keys already stored come from a
+    key-only scan of the table, and new keys take the month of their star time. The rows of
+    just those months are merged with the load, staged, and swapped in by dynamic partition
+    overwrite. The cursor after a load comes from per-month maxima kept up to date from the
+    staged months, never from a scan of the whole table.
+
+    Counts for every load come from one grouping (``load_step_counts``). A load without
+    records writes nothing. Each finished load leaves its report row at
+    ``{run_dir}/load_<id>/report``; a rerun with the same ``run_dir`` resumes at the first
+    load without one. Re-applying a half-finished load is safe, since an upsert applied
+    twice gives the same table. Only per-load counts and per-month maxima reach the driver.
     """
+    table_path = f"{run_dir}/raw_stars"
     steps = [r.asDict() for r in incremental.load_step_counts(raw, records).orderBy("load_id").collect()]
-    current = raw.select(*RAW_COLUMNS)
-    cursor = current.agg(F.max("starred_at")).first()[0]
-    rows = []
+    start_path = f"{run_dir}/start"
+    if not is_written(spark, start_path):
+        write_table(raw.select(*RAW_COLUMNS).withColumn(HOME, star_month()), table_path, partition_by=[HOME])
+        write_table(raw.agg(F.max("starred_at").alias("cursor")).coalesce(1), start_path)
+    cursor = spark.read.parquet(start_path).first()["cursor"]
+    maxima = None
+    reports = []
     for step in steps:
         load_id = step["load_id"]
-        path = f"{run_dir}/load_{load_id}/raw_stars"
+        step_dir = f"{run_dir}/load_{load_id}"
+        if is_written(spark, f"{step_dir}/report"):
+            reports.append(f"{step_dir}/report")
+            cursor = spark.read.parquet(f"{step_dir}/report").first()["cursor_after"]
+            continue
         before = cursor
-        if _done(path):
-            current = spark.read.parquet(path)
-        elif step["records"]:
-            batch = records.filter(F.col("load_id") == F.lit(load_id))
-            current = write_table(incremental.merge_upsert(current, batch), path)
-        cursor = current.agg(F.max("starred_at")).first()[0]
-        rows.append((load_id, step["records"], before, step["inserted"], step["replaced"],
-                     step["rows_after"], cursor))
-    report = spark.createDataFrame(
-        rows, "load_id bigint, records bigint, cursor_before timestamp, inserted bigint, replaced bigint, "
-              "rows_after bigint, cursor_after timestamp")
-    return write_table(report, f"{run_dir}/load_reports")
+        if step["records"]:
+            if maxima is None:
+                maxima = _month_maxima(spark.read.parquet(table_path))
+            merged_path = f"{step_dir}/merged"
+            if is_written(spark, merged_path):
+                # Stopped while swapping months in: the staged months are complete, the table
+                # may not be, so swap them in again instead of merging anew.
+                merged = spark.read.parquet(merged_path)
+            else:
+                merged = _merge_load(spark, table_path, records, load_id, step_dir)
+            maxima.update(_month_maxima(merged))
+            overwrite_partitions(merged, table_path, HOME)
+            cursor = _greatest(maxima)
+        row = (load_id, step["records"], before, step["inserted"], step["replaced"], step["rows_after"], cursor)
+        write_table(spark.createDataFrame([row], REPORT_SCHEMA).coalesce(1), f"{step_dir}/report")
+        reports.append(f"{step_dir}/report")
+    if not reports:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(*reports)
 
 
 def replay_record_loads(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,29 @@ def append_table(df: DataFrame, path: str) -> None:
     with session_conf(spark, {"spark.sql.parquet.outputTimestampType":
                               RECOMMENDED_CONF["spark.sql.parquet.outputTimestampType"]}):
         df.write.mode("append").parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to completion (its commit marker is present)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace only the partitions of the table at ``path`` that ``df`` holds rows for.
+
+    Other partitions stay as they are. ``df`` must not read the partitions it replaces; stage
+    it first (``write_table``) when it is derived from the same table.
+    """
+    spark = df.sparkSession
+    with session_conf(spark, {"spark.sql.parquet.outputTimestampType":
+                              RECOMMENDED_CONF["spark.sql.parquet.outputTimestampType"]}):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))

@@ -25,9 +25,10 @@ def test_replayed_loads_end_where_one_merge_ends(spark, sf001):
     run = _tmp()
     report = ingest_jobs.replay_loads(spark, raw, first_loads, run)
     steps = report.orderBy("load_id").collect()
-    last = spark.read.parquet(f"{run}/load_{steps[-1].load_id}/raw_stars")
+    last = ingest_jobs.replayed_raw(spark, run)
     assert same_bag(rows_of(last), rows_of(incremental.merge_upsert(raw, first_loads)))
     assert steps[-1].rows_after == last.count()
+    assert steps[-1].cursor_after == last.agg(F.max("starred_at")).first()[0]
     for a, b in zip(steps, steps[1:]):
         assert b.cursor_before == a.cursor_after
     assert all(s.inserted + s.replaced <= s.records for s in steps)
@@ -36,6 +37,20 @@ def test_replayed_loads_end_where_one_merge_ends(spark, sf001):
     assert [tuple(r) for r in again] == [tuple(r) for r in steps]
 
 
+def test_replay_stopped_early_resumes_with_the_remaining_loads(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_stars.parquet")
+    records = spark.read.parquet(f"{sf001}/star_records.parquet")
+    first = records.agg(F.min("load_id")).first()[0]
+    run = _tmp()
+    # The first run stops after two loads; the second is handed all five and resumes.
+    ingest_jobs.replay_loads(spark, raw, records.filter(F.col("load_id") <= first + 1), run)
+    five = records.filter(F.col("load_id") <= first + 4)
+    resumed = ingest_jobs.replay_loads(spark, raw, five, run).orderBy("load_id").collect()
+    fresh = ingest_jobs.replay_loads(spark, raw, five, _tmp()).orderBy("load_id").collect()
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in fresh]
+    assert same_bag(rows_of(ingest_jobs.replayed_raw(spark, run)), rows_of(incremental.merge_upsert(raw, five)))
+
+
 def test_replaying_a_batch_changes_nothing(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_stars.parquet")
     records = spark.read.parquet(f"{sf001}/star_records.parquet")
