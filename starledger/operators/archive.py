@@ -12,6 +12,7 @@ from starledger.operators.keyed import latest_per_key
 
 STAR_EVENT = "WatchEvent"
 STAR_ACTION = "started"
+FORK_EVENT = "ForkEvent"
 
 
 def archive_stars(archive: DataFrame) -> DataFrame:
@@ -102,3 +103,41 @@ def archive_reconciliation(archive: DataFrame, tracked: DataFrame, raw: DataFram
     counts = ["both", "archive_only", "raw_only", "time_mismatch"]
     return tracked.select("repo_name").join(per_repo, "repo_name", "left").select(
         "repo_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def fork_to_star(archive: DataFrame, tracked: DataFrame, raw: DataFrame) -> DataFrame:
+    """Accounts that forked a tracked repository in the archive, and whether and when they starred it.
+
+    One row per forking (user_id, repo_name): the account's latest login on its fork events,
+    its first fork, its first star from either source (archive star events, matched on the
+    repository's permanent id, or raw rows with a known id), and whether that star came
+    first. Repeated events and rows change nothing.
+
+    Forks and stars are tagged and unioned, then reduced to first times by one hash grouping
+    on the pair, so a busy pair is combined map-side and the raw table is never sorted. The
+    login is picked from fork events alone and joined back on the same pair partitioning.
+    """
+    names = tracked.select("repo_id", F.col("repo_name").alias("tracked_name"))
+    no_time = F.lit(None).cast("timestamp")
+    fork_events = (archive.filter((F.col("event_type") == F.lit(FORK_EVENT)) & F.col("actor_id").isNotNull())
+                   .join(names, "repo_id")
+                   .select(F.col("actor_id").alias("user_id"), F.col("tracked_name").alias("repo_name"),
+                           "created_at", F.col("actor_login").alias("login"), "event_id"))
+    forks = fork_events.select("user_id", "repo_name", F.col("created_at").alias("forked_at"),
+                               no_time.alias("starred_at"))
+    archived = (archive_stars(archive).filter(F.col("actor_id").isNotNull()).join(names, "repo_id")
+                .select(F.col("actor_id").alias("user_id"), F.col("tracked_name").alias("repo_name"),
+                        no_time.alias("forked_at"), F.col("created_at").alias("starred_at")))
+    live = raw.filter(F.col("user_id").isNotNull()).select(
+        "user_id", "repo_name", no_time.alias("forked_at"), "starred_at")
+    firsts = forks.unionByName(archived).unionByName(live).groupBy("user_id", "repo_name").agg(
+        F.min("forked_at").alias("first_forked_at"),
+        F.min("starred_at").alias("first_starred_at"),
+    ).filter(F.col("first_forked_at").isNotNull())
+    logins = fork_events.groupBy("user_id", "repo_name").agg(
+        F.max_by("login", F.struct("created_at", "event_id", "login")).alias("login"))
+    return firsts.join(logins, ["user_id", "repo_name"]).select(
+        "user_id", "login", "repo_name", "first_forked_at", "first_starred_at",
+        F.col("first_starred_at").isNotNull().alias("starred"),
+        F.coalesce(F.col("first_starred_at") < F.col("first_forked_at"), F.lit(False)).alias("starred_before_fork"),
+    )

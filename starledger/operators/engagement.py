@@ -277,3 +277,55 @@ def top_repos_per_month(raw: DataFrame, k: int = 3) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("stars"))
     rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("stars")))
     return monthly.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+
+
+def densest_star_windows(stars: DataFrame, width_seconds: int = 3600) -> DataFrame:
+    """Per account: the half-open window ``[start, start + width)`` holding most of its stars.
+
+    A star is one distinct (login, repo_name, starred_at); repeated rows count once. Windows
+    start at one of the account's star times, the earliest start winning a tie. Columns:
+    login, window_start, window_end, stars_in_window, total_stars.
+
+    Sorting an account's whole history in one task would put a busy bot on one executor, so
+    time is cut into buckets of ``width_seconds``. A window starting in bucket ``b`` holds the
+    stars of ``b`` at or after its start plus the stars of ``b + 1`` strictly before its
+    offset from the start of ``b + 1``. Both counts come from windows over one
+    (login, bucket) group, built from per-instant counts; with the listing's whole-second
+    times a group holds at most ``2 * width_seconds`` rows however active the account is.
+    """
+    width_us = width_seconds * 1_000_000
+    timed = stars.filter(F.col("login").isNotNull() & F.col("starred_at").isNotNull()).select(
+        "login", "repo_name", F.unix_micros("starred_at").alias("us"))
+    per_instant = (timed.groupBy("login", "us").agg(F.count_distinct("repo_name").cast("bigint").alias("n"))
+                   .withColumn("bucket", F.floor(F.col("us") / F.lit(width_us)))
+                   .withColumn("offset", F.col("us") - F.col("bucket") * F.lit(width_us)))
+    # Starts (kind 0) carry their own bucket's counts; bucket b + 1 joins group b as kind 1.
+    starts = per_instant.select("login", "bucket", "offset", "us", F.col("n"), F.lit(0).alias("next_n"),
+                                F.lit(0).alias("kind"))
+    following = per_instant.select("login", (F.col("bucket") - 1).alias("bucket"), "offset",
+                                   F.lit(None).cast("bigint").alias("us"), F.lit(0).cast("bigint").alias("n"),
+                                   F.col("n").alias("next_n"), F.lit(1).alias("kind"))
+    group = Window.partitionBy("login", "bucket")
+    # At an equal offset a start sorts before the next bucket's rows, which are then excluded.
+    ahead = group.orderBy(F.col("offset").desc(), F.col("kind").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    behind = group.orderBy("offset", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = starts.unionByName(following).select(
+        "login", "us", "kind", "n",
+        F.sum("n").over(ahead).alias("from_start"),
+        F.sum("next_n").over(behind).alias("from_next"),
+    ).filter(F.col("kind") == 0)
+    in_window = F.col("from_start") + F.col("from_next")
+    best = counted.groupBy("login").agg(
+        F.sum("n").alias("total_stars"),
+        F.max_by(F.struct(in_window.alias("stars"), F.col("us").alias("us")),
+                 F.struct(in_window, -F.col("us"))).alias("best"),
+    )
+    start = F.timestamp_micros(F.col("best.us"))
+    return best.select(
+        "login",
+        start.alias("window_start"),
+        (start + F.make_dt_interval(secs=F.lit(width_seconds))).alias("window_end"),
+        F.col("best.stars").cast("bigint").alias("stars_in_window"),
+        F.col("total_stars").cast("bigint"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.operators import engagement
 from starledger.plans.common import TRENDING_AS_OF, raw_stars
@@ -141,6 +142,22 @@ def repo_co_stars(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.repo_co_stars(raw_stars(spark, folder))
 
 
+# Brute force: every star time of a bot against every star of the same bot.
+BOT_BURST_WINDOWS_SQL = """
+WITH s AS (SELECT DISTINCT login, repo_name, starred_at FROM raw_stars
+           WHERE user_type = 'Bot' AND login IS NOT NULL AND starred_at IS NOT NULL),
+w AS (SELECT a.login, a.starred_at AS window_start, count(*) AS n
+      FROM (SELECT DISTINCT login, starred_at FROM s) a JOIN s b ON a.login = b.login
+       AND b.starred_at >= a.starred_at AND b.starred_at < a.starred_at + INTERVAL 1 HOUR
+      GROUP BY ALL),
+t AS (SELECT login, count(*) AS total_stars FROM s GROUP BY login)
+SELECT w.login, w.window_start, w.window_start + INTERVAL 1 HOUR AS window_end, w.n AS stars_in_window,
+       t.total_stars
+FROM w JOIN t USING (login)
+QUALIFY row_number() OVER (PARTITION BY w.login ORDER BY w.n DESC, w.window_start) = 1
+"""
+
+
 def approx_repo_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash estimate of the Jaccard overlap for every repository pair."""
     return engagement.approx_repo_similarity(raw_stars(spark, folder))
@@ -179,3 +196,9 @@ def trending_repos(spark: SparkSession, folder: str) -> DataFrame:
 def top_repos_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Three most-starred repositories of each month, ties sharing a rank."""
     return engagement.top_repos_per_month(raw_stars(spark, folder))
+
+
+def bot_burst_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bot account, the one-hour window with most of its stars, next to its total."""
+    bots = raw_stars(spark, folder).filter(F.col("user_type") == F.lit("Bot"))
+    return engagement.densest_star_windows(bots, 3600)

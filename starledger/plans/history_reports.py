@@ -108,6 +108,24 @@ FROM f GROUP BY load_id
 """
 
 
+FORK_TO_STAR_SQL = """
+WITH f AS (SELECT w.actor_id AS user_id, t.repo_name, min(w.created_at) AS first_forked_at,
+                  arg_max(w.actor_login, (w.created_at, w.event_id, w.actor_login)) AS login
+           FROM watch_archive w JOIN tracked_repos t USING (repo_id)
+           WHERE w.event_type = 'ForkEvent' AND w.actor_id IS NOT NULL GROUP BY ALL),
+s AS (SELECT user_id, repo_name, min(starred_at) AS first_starred_at FROM (
+        SELECT w.actor_id AS user_id, t.repo_name, w.created_at AS starred_at
+        FROM watch_archive w JOIN tracked_repos t USING (repo_id)
+        WHERE w.event_type = 'WatchEvent' AND w.action = 'started' AND w.actor_id IS NOT NULL
+        UNION ALL SELECT user_id, repo_name, starred_at FROM raw_stars WHERE user_id IS NOT NULL) x
+      GROUP BY ALL)
+SELECT f.user_id, f.login, f.repo_name, f.first_forked_at, s.first_starred_at,
+       s.first_starred_at IS NOT NULL AS starred,
+       coalesce(s.first_starred_at < f.first_forked_at, false) AS starred_before_fork
+FROM f LEFT JOIN s USING (user_id, repo_name)
+"""
+
+
 def untracked_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty most-starred untracked repositories in the archive."""
     return archive.untracked_candidates(watch_archive(spark, folder), tracked_repos(spark, folder))
@@ -159,3 +177,9 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def unstar_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Raw stars missing from a later complete walk of their repository."""
     return identity.unstar_detection(star_pages(spark, folder), raw_stars(spark, folder))
+
+
+def archive_fork_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that forked a tracked repository, with whether and when they starred it."""
+    return archive.fork_to_star(watch_archive(spark, folder), tracked_repos(spark, folder),
+                                raw_stars(spark, folder))

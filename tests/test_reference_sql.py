@@ -70,11 +70,13 @@ CASES = {
     "repo_star_velocity": (engagement_reports.repo_star_velocity, engagement_reports.REPO_STAR_VELOCITY_SQL),
     "trending_repos": (engagement_reports.trending_repos, engagement_reports.TRENDING_REPOS_SQL),
     "top_repos_per_month": (engagement_reports.top_repos_per_month, engagement_reports.TOP_REPOS_PER_MONTH_SQL),
+    "bot_burst_windows": (engagement_reports.bot_burst_windows, engagement_reports.BOT_BURST_WINDOWS_SQL),
     "untracked_candidates": (history_reports.untracked_candidates, history_reports.UNTRACKED_CANDIDATES_SQL),
     "repo_name_history": (history_reports.repo_name_history, history_reports.REPO_NAME_HISTORY_SQL),
     "archive_backfill": (history_reports.archive_backfill, history_reports.ARCHIVE_BACKFILL_SQL),
     "archive_reconciliation": (history_reports.archive_reconciliation,
                                history_reports.ARCHIVE_RECONCILIATION_SQL),
+    "archive_fork_to_star": (history_reports.archive_fork_to_star, history_reports.FORK_TO_STAR_SQL),
     "rename_history": (history_reports.rename_history, history_reports.RENAME_HISTORY_SQL),
     "restar_report": (history_reports.restar_report, history_reports.RESTAR_REPORT_SQL),
     "late_arrivals": (history_reports.late_arrivals, history_reports.LATE_ARRIVALS_SQL),
