@@ -105,29 +105,57 @@ def early_adopters(pairs: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def repo_co_stars(raw: DataFrame) -> DataFrame:
-    """Exact shared accounts and Jaccard index for repository pairs sharing an account.
-
-    Accounts are first grouped by the set of repositories they starred; pairs are emitted
-    once per distinct set with its account count, then summed. Work per set is bounded by
-    the tracked set's size, and a popular set is one row, not one per account.
+def set_overlap(members: DataFrame, member: str, item: str, a: str, b: str) -> DataFrame:
+    """Exact shared members and Jaccard index for item pairs sharing a member.
+
+    ``members`` holds (member, item) rows; repeats count once. Members are grouped by the
+    set of items they hold (a set combined map-side, bounded by the number of items, so a
+    very active member costs no more than others). Pairs are emitted once per distinct set
+    with its member count, then summed, and each item's member count is read off the same
+    sets. Columns: ``a``, ``b`` (``a < b``), shared, either, jaccard.
     """
-    humans = human_stars(raw).select("user_id", "repo_name").distinct()
-    sizes = humans.groupBy("repo_name").agg(F.count(F.lit(1)).alias("accounts"))
-    per_user = humans.groupBy("user_id").agg(F.array_sort(F.collect_list("repo_name")).alias("repos"))
-    sets = per_user.filter(F.size("repos") > 1).groupBy("repos").agg(F.count(F.lit(1)).alias("n"))
+    per_member = members.filter(F.col(item).isNotNull()).groupBy(member).agg(
+        F.array_sort(F.collect_set(item)).alias("items"))
+    sets = per_member.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sets.select(F.explode("items").alias(item), "n").groupBy(item).agg(F.sum("n").alias("members"))
     pairs = (
-        sets.select(F.explode("repos").alias("repo_a"), "repos", "n")
-        .select("repo_a", F.explode("repos").alias("repo_b"), "n")
-        .filter(F.col("repo_a") < F.col("repo_b"))
+        sets.filter(F.size("items") > 1)
+        .select(F.explode("items").alias(a), "items", "n")
+        .select(a, F.explode("items").alias(b), "n")
+        .filter(F.col(a) < F.col(b))
     )
-    shared = pairs.groupBy("repo_a", "repo_b").agg(F.sum("n").cast("bigint").alias("shared"))
-    a = sizes.select(F.col("repo_name").alias("repo_a"), F.col("accounts").alias("n_a"))
-    b = sizes.select(F.col("repo_name").alias("repo_b"), F.col("accounts").alias("n_b"))
-    joined = shared.join(a, "repo_a").join(b, "repo_b")
+    shared = pairs.groupBy(a, b).agg(F.sum("n").cast("bigint").alias("shared"))
+    size_a = sizes.select(F.col(item).alias(a), F.col("members").alias("n_a"))
+    size_b = sizes.select(F.col(item).alias(b), F.col("members").alias("n_b"))
+    joined = shared.join(size_a, a).join(size_b, b)
     either = (F.col("n_a") + F.col("n_b") - F.col("shared")).cast("bigint")
-    return joined.select("repo_a", "repo_b", "shared", either.alias("either"),
-                         (F.col("shared") / either).alias("jaccard"))
+    return joined.select(a, b, "shared", either.alias("either"), (F.col("shared") / either).alias("jaccard"))
+
+
+def repo_co_stars(raw: DataFrame) -> DataFrame:
+    """Exact shared accounts and Jaccard index for repository pairs sharing an account.
+
+    Accounts are grouped by the set of repositories they starred (``set_overlap``), so work
+    per set is bounded by the tracked set's size.
+    """
+    return set_overlap(human_stars(raw), "user_id", "repo_name", "repo_a", "repo_b")
+
+
+def repo_topics(tracked: DataFrame) -> DataFrame:
+    """Distinct (repo_name, topic) of the tracked repositories; empty and NULL topics drop out."""
+    return (tracked.select("repo_name", F.explode("topics").alias("topic"))
+            .filter(F.col("topic").isNotNull()).distinct())
+
+
+def topic_overlap(raw: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Exact shared human stargazers and Jaccard index for pairs of repository topics.
+
+    An account belongs to a topic when it starred a tracked repository carrying that topic.
+    The topic list is as small as the tracked set, so joining it to the stars does not move
+    the star rows; accounts are then grouped by their topic sets (``set_overlap``).
+    """
+    members = human_stars(raw).select("user_id", "repo_name").join(repo_topics(tracked), "repo_name")
+    return set_overlap(members, "user_id", "topic", "topic_a", "topic_b")
 
 
 def minhash_sketches(humans: DataFrame, bins: int = SKETCH_BINS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import engagement
-from starledger.plans.common import TRENDING_AS_OF, raw_stars
+from starledger.plans.common import TRENDING_AS_OF, raw_stars, tracked_repos
 
 # Reference SQL (DuckDB). PAIRS: one row per human (user_id, repo_name) at its earliest star.
 _HUMANS = """
@@ -158,6 +158,18 @@ QUALIFY row_number() OVER (PARTITION BY w.login ORDER BY w.n DESC, w.window_star
 """
 
 
+REPO_TOPIC_OVERLAP_SQL = f"""
+WITH rt AS (SELECT DISTINCT repo_name, topic FROM (SELECT repo_name, unnest(topics) AS topic FROM tracked_repos) x
+            WHERE topic IS NOT NULL),
+h AS (SELECT DISTINCT x.user_id, rt.topic FROM ({_HUMANS}) x JOIN rt USING (repo_name)),
+s AS (SELECT topic, count(*) AS n FROM h GROUP BY topic),
+p AS (SELECT a.topic AS topic_a, b.topic AS topic_b, count(*) AS shared
+      FROM h a JOIN h b ON a.user_id = b.user_id AND a.topic < b.topic GROUP BY ALL)
+SELECT topic_a, topic_b, shared, CAST(sa.n + sb.n - shared AS BIGINT) AS either, shared / (sa.n + sb.n - shared) AS jaccard
+FROM p JOIN s sa ON sa.topic = topic_a JOIN s sb ON sb.topic = topic_b
+"""
+
+
 def approx_repo_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash estimate of the Jaccard overlap for every repository pair."""
     return engagement.approx_repo_similarity(raw_stars(spark, folder))
@@ -202,3 +214,8 @@ def bot_burst_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per bot account, the one-hour window with most of its stars, next to its total."""
     bots = raw_stars(spark, folder).filter(F.col("user_type") == F.lit("Bot"))
     return engagement.densest_star_windows(bots, 3600)
+
+
+def repo_topic_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared human stargazers between repository topics: which topic communities share accounts."""
+    return engagement.topic_overlap(raw_stars(spark, folder), tracked_repos(spark, folder))

@@ -71,6 +71,7 @@ CASES = {
     "trending_repos": (engagement_reports.trending_repos, engagement_reports.TRENDING_REPOS_SQL),
     "top_repos_per_month": (engagement_reports.top_repos_per_month, engagement_reports.TOP_REPOS_PER_MONTH_SQL),
     "bot_burst_windows": (engagement_reports.bot_burst_windows, engagement_reports.BOT_BURST_WINDOWS_SQL),
+    "repo_topic_overlap": (engagement_reports.repo_topic_overlap, engagement_reports.REPO_TOPIC_OVERLAP_SQL),
     "untracked_candidates": (history_reports.untracked_candidates, history_reports.UNTRACKED_CANDIDATES_SQL),
     "repo_name_history": (history_reports.repo_name_history, history_reports.REPO_NAME_HISTORY_SQL),
     "archive_backfill": (history_reports.archive_backfill, history_reports.ARCHIVE_BACKFILL_SQL),
