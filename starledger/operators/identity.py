@@ -100,12 +100,12 @@ def late_arrivals(raw: DataFrame, records: DataFrame) -> DataFrame:
     raw_keys = raw.select("login", "repo_name", F.col("starred_at").alias("ts"))
     in_raw = raw_keys.join(first_load.select(*keys), keys, "left_semi").distinct().withColumn(
         "_in_raw", F.lit(True))
-    raw_max = raw.agg(F.max("starred_at").alias("_raw_max"))
+    raw_max = raw.agg(F.max("starred_at")).scalar()
     per_load = recs.groupBy("load_id").agg(F.max("ts").alias("_load_max"))
     # One row per load: the running window needs no partitioning.
     earlier = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = per_load.crossJoin(F.broadcast(raw_max)).select(
-        "load_id", F.greatest(F.col("_raw_max"), F.max("_load_max").over(earlier)).alias("cursor"))
+    cursors = per_load.select(
+        "load_id", F.greatest(raw_max, F.max("_load_max").over(earlier)).alias("cursor"))
     flagged = (
         recs.join(first_load, keys, "left")
         .join(in_raw, keys, "left")

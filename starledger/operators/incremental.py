@@ -63,14 +63,15 @@ def cursor_filter(records: DataFrame, cursor: DataFrame, time_col: Column,
     """Keep records whose time falls on or after the cursor's UTC date.
 
     ``cursor`` has column ``cursor`` and, with ``by``, one row per group; records of a group
-    without a cursor are all kept. The global cursor is a one-row frame and is broadcast; the
-    per-group cursors are an aggregate, which adaptive execution broadcasts when small.
+    without a cursor are all kept. The global cursor is a one-row frame read as a scalar
+    subquery (computed once, then a constant in the filter); the per-group cursors are an
+    aggregate, which adaptive execution broadcasts when small.
     """
     cols = records.columns
     if by:
         joined = records.join(cursor.select(*by, "cursor"), list(by), "left")
     else:
-        joined = records.crossJoin(F.broadcast(cursor.select("cursor")))
+        joined = records.withColumn("cursor", cursor.agg(F.max("cursor")).scalar())
     return joined.filter(on_or_after_cursor_date(time_col, F.col("cursor"))).select(*cols)
 
 
@@ -109,8 +110,8 @@ def merge_upsert(target: DataFrame, batch_records: DataFrame) -> DataFrame:
 
 def load_metrics(target: DataFrame, batch_records: DataFrame) -> DataFrame:
     """One row describing an upsert: cursor before it, records, keys inserted and replaced."""
-    cursor = target.agg(F.max("starred_at").alias("cursor"))
-    records = batch_records.agg(F.count(F.lit(1)).alias("records"))
+    cursor = target.agg(F.max("starred_at")).scalar()
+    records = batch_records.agg(F.count(F.lit(1))).scalar()
     keys = batch_records.select(*RAW_KEY).distinct()
     present = target.select(*RAW_KEY).distinct().withColumn("_present", F.lit(True))
     counted = keys.join(present, list(RAW_KEY), "left").agg(
@@ -118,8 +119,7 @@ def load_metrics(target: DataFrame, batch_records: DataFrame) -> DataFrame:
         F.count_if(F.col("_present").isNull()).alias("inserted"),
         F.count_if(F.col("_present").isNotNull()).alias("replaced"),
     )
-    return cursor.crossJoin(records).crossJoin(counted).select(
-        "cursor", "records", "batch_keys", "inserted", "replaced")
+    return counted.select(cursor.alias("cursor"), records.alias("records"), "batch_keys", "inserted", "replaced")
 
 
 def enriched_run(raw: DataFrame, high_water: DataFrame | None = None,
@@ -135,7 +135,7 @@ def enriched_run(raw: DataFrame, high_water: DataFrame | None = None,
     if lookback is not None:
         mark = mark - F.make_dt_interval(F.lit(lookback.days), F.lit(0), F.lit(0),
                                          F.lit(lookback.seconds).cast("decimal(18,6)"))
-    joined = base.crossJoin(F.broadcast(high_water.select("high_water")))
+    joined = base.withColumn("high_water", high_water.agg(F.max("high_water")).scalar())
     return enrich_stars(joined, mark).select(*ENRICHED_COLUMNS)
 
 
@@ -183,10 +183,10 @@ def load_step_counts(raw: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if(is_new).alias("inserted"),
         F.count_if(~is_new).alias("replaced"),
     )
-    base_rows = raw.agg(F.count(F.lit(1)).alias("_base"))
+    base_rows = raw.agg(F.count(F.lit(1))).scalar()
     # One row per load: a window over a table of that size needs no partitioning.
     running = Window.orderBy("load_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.crossJoin(base_rows).select(
+    return counts.select(
         "load_id", "records", "inserted", "replaced",
-        (F.col("_base") + F.sum("inserted").over(running)).alias("rows_after"),
+        (base_rows + F.sum("inserted").over(running)).alias("rows_after"),
     )

@@ -118,14 +118,15 @@ def star_forecast(raw: DataFrame, window_months: int = 12) -> DataFrame:
     star's month, floored at 0. Work is one row per repository and month.
     """
     monthly = monthly_stars(raw)
-    end = raw.agg(month_bucket(utc_wall_clock(F.max("starred_at"))).alias("current_month"))
-    months = end.select(
-        F.explode(F.sequence(
-            F.add_months(F.to_date("current_month"), -window_months),
-            F.add_months(F.to_date("current_month"), -1),
-            F.expr("INTERVAL 1 MONTH"),
-        )).alias("m"), "current_month")
-    grid = monthly.select("repo_name").distinct().crossJoin(F.broadcast(months)).select(
+    current = raw.agg(month_bucket(utc_wall_clock(F.max("starred_at")))).scalar()
+    # Each repository's rows for the window's months, generated in place.
+    months = F.explode(F.sequence(
+        F.add_months(F.to_date(current), -window_months),
+        F.add_months(F.to_date(current), -1),
+        F.expr("INTERVAL 1 MONTH"),
+    ))
+    grid = monthly.select("repo_name").distinct().select(
+        "repo_name", months.alias("m"), current.alias("current_month")).select(
         "repo_name", F.col("m").cast("timestamp_ntz").alias("month"), "current_month")
     filled = grid.join(monthly, ["repo_name", "month"], "left").withColumn(
         "stars", F.coalesce("stars", F.lit(0)).cast("double"))

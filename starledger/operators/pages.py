@@ -135,7 +135,7 @@ def take_until_cursor(records: DataFrame, cursor: DataFrame) -> DataFrame:
     ``cursor`` is a one-row frame with column ``cursor``. A record is old when its UTC date is
     before the cursor's UTC date; records after the first old one are dropped even if newer.
     """
-    flagged = records.crossJoin(F.broadcast(cursor.select("cursor"))).withColumn(
+    flagged = records.withColumn("cursor", cursor.agg(F.max("cursor")).scalar()).withColumn(
         "_old", F.col("cursor").isNotNull() & (utc_date("starred_at") < utc_date("cursor")))
     first_old = flagged.filter("_old").groupBy("crawl_id").agg(
         F.min(F.struct("page", "pos")).alias("_first_old"))

@@ -92,7 +92,7 @@ def starred_all_repos(enriched: DataFrame, required: DataFrame) -> DataFrame:
     ``required`` is broadcast: it is a top-k result and holds at most k rows.
     """
     with_id = enriched.filter(F.col("user_id").isNotNull())
-    needed = required.agg(F.count(F.lit(1)).alias("_needed"))
+    needed = required.agg(F.count(F.lit(1))).scalar()
     marked = with_id.join(F.broadcast(required.withColumn("_req", F.lit(True))), "repo_name", "left")
     per_user = marked.groupBy("user_id").agg(
         F.max_by("username", F.struct("starred_at", "username")).alias("username"),
@@ -100,8 +100,7 @@ def starred_all_repos(enriched: DataFrame, required: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("_req"), F.col("repo_name"))).alias("_covered"),
     )
     return (
-        per_user.crossJoin(F.broadcast(needed))
-        .filter((F.col("_covered") == F.col("_needed")) & (F.col("_needed") > 0))
+        per_user.filter((F.col("_covered") == needed) & (needed > 0))
         .select("user_id", "username", "repos_starred")
     )
 
