@@ -207,3 +207,29 @@ def crawl_summary(pages: DataFrame) -> DataFrame:
         "rate_limited", outcome.alias("outcome"),
         outcome.isin("empty", "page_cap").alias("complete"),
     )
+
+
+def crawl_latency(pages: DataFrame) -> DataFrame:
+    """Per crawl, how long the walk took from first to last landed response, and its page rate.
+
+    Sizes the daily fetch window: ``duration_seconds`` spans the first to the last response,
+    ``pages`` counts distinct page numbers walked, ``retries`` counts later attempts of a page,
+    and ``pages_per_minute`` is null for a walk landed in one instant. A response is one distinct
+    (page, attempt, fetched_at) landing; bodies never enter the shuffle. Every figure is a
+    map-side-combined aggregate, so one very large crawl costs no more than many small ones.
+    """
+    landed = pages.select("crawl_id", "repo_name", "page", "attempt", "fetched_at").dropDuplicates()
+    per_crawl = landed.groupBy("crawl_id").agg(
+        F.min("repo_name").alias("repo_name"),
+        F.min("fetched_at").alias("started_at"),
+        F.max("fetched_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("responses"),
+        F.count_distinct("page").alias("pages"),
+        F.count_if(F.col("attempt") > 1).alias("retries"),
+    )
+    duration = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return per_crawl.select(
+        "crawl_id", "repo_name", "started_at", "ended_at", "responses", "pages", "retries",
+        duration.alias("duration_seconds"),
+        F.when(duration > 0, F.col("pages") * F.lit(60.0) / duration).alias("pages_per_minute"),
+    )

@@ -88,6 +88,18 @@ SELECT a.*, coalesce(t.outcome, 'open') AS outcome, coalesce(t.outcome, 'open')
 FROM a LEFT JOIN t USING (crawl_id)
 """
 
+CRAWL_LATENCY_SQL = """
+WITH l AS (SELECT DISTINCT crawl_id, repo_name, page, attempt, fetched_at FROM star_pages),
+a AS (SELECT crawl_id, min(repo_name) AS repo_name, min(fetched_at) AS started_at, max(fetched_at) AS ended_at,
+             count(*) AS responses, count(DISTINCT page) AS pages,
+             count(*) FILTER (WHERE attempt > 1) AS retries
+      FROM l GROUP BY crawl_id)
+SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 AS duration_seconds,
+       CASE WHEN ended_at > started_at
+            THEN pages * 60.0 / ((epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0) END AS pages_per_minute
+FROM a
+"""
+
 TAKE_UNTIL_CURSOR_SQL = f"""
 WITH f AS ({FLATTEN_PAGES_SQL}),
 c AS (SELECT max(starred_at) AS cursor FROM raw_stars),
@@ -139,6 +151,11 @@ def crawl_summary(spark: SparkSession, folder: str) -> DataFrame:
     return pages.crawl_summary(star_pages(spark, folder))
 
 
+def crawl_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl, walk duration and pages per minute, to size the daily fetch window."""
+    return pages.crawl_latency(star_pages(spark, folder))
+
+
 def infer_body_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the landed data pages loaded with column types inferred from their text."""
     return infer_record_schema(star_pages(spark, folder), new_run_dir(spark, "inferred_records"))

@@ -191,6 +191,20 @@ def test_truncation_stops_each_crawl_at_its_first_terminal_page(spark):
     assert pages.refetch_schedule(df).count() == 0
 
 
+def test_crawl_latency_counts_each_landing_once(spark):
+    rows = [
+        _page(1, "acme/a", 1, [("a", 1, "2024-03-01T00:00:00Z")], fetched="2024-03-01T06:00:00Z"),
+        _page(1, "acme/a", 2, [], body='{"message":"quota"}', remaining=1, fetched="2024-03-01T06:00:30Z"),
+        _page(1, "acme/a", 2, [], attempt=2, fetched="2024-03-01T06:01:30Z"),
+        _page(2, "acme/b", 1, [], body="<html>", fetched="2024-03-01T07:00:00Z"),
+        (3, "acme/c", None, 1, None, None, None, "[]"),
+    ]
+    df = spark.createDataFrame(rows + rows[:2], pages.RESPONSE_SCHEMA)
+    got = {r.crawl_id: (r.responses, r.pages, r.retries, r.duration_seconds, r.pages_per_minute)
+           for r in pages.crawl_latency(df).collect()}
+    assert got == {1: (3, 2, 1, 90.0, 2 * 60.0 / 90.0), 2: (1, 1, 0, 0.0, None), 3: (1, 0, 0, None, None)}
+
+
 def test_take_until_cursor_is_order_dependent(spark):
     cursor = spark.createDataFrame([(t("2024-03-01T12:00:00Z"),)], "cursor timestamp")
     new_old_new = [_page(1, "acme/a", 1, [("n1", 1, "2024-03-02T00:00:00Z"), ("o", 2, "2024-02-01T00:00:00Z"),

@@ -47,6 +47,7 @@ CASES = {
     "running_page_total": (crawl_reports.running_page_total, crawl_reports.RUNNING_PAGE_TOTAL_SQL),
     "refetch_schedule": (crawl_reports.refetch_schedule, crawl_reports.REFETCH_SCHEDULE_SQL),
     "crawl_summary": (crawl_reports.crawl_summary, crawl_reports.CRAWL_SUMMARY_SQL),
+    "crawl_latency": (crawl_reports.crawl_latency, crawl_reports.CRAWL_LATENCY_SQL),
     "cursor_filter": (ingest_jobs.cursor_filter, ingest_jobs.CURSOR_FILTER_SQL),
     "dedupe_records": (ingest_jobs.dedupe_records, ingest_jobs.DEDUPE_RECORDS_SQL),
     "merge_upsert": (ingest_jobs.merge_upsert, ingest_jobs.MERGE_UPSERT_SQL),
