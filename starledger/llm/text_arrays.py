@@ -82,7 +82,7 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class RollingHash:
-    """Hashes of any byte ranges of one slice, from prefix sums of position-weighted codes."""
+    """Hashes of any ranges of one slice, from prefix sums of position-weighted codes."""
 
     _powers = np.ones(1, _U64)
     _inverses = np.ones(1, _U64)
@@ -97,10 +97,10 @@ class RollingHash:
                 setattr(cls, name, np.multiply.accumulate(table))
         return cls._powers, cls._inverses
 
-    def __init__(self, data: np.ndarray, codes: np.ndarray):
-        powers, self._inverse = self._tables(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, _U64)
-        np.cumsum(codes[data] * powers[:len(data)], out=self._sums[1:])
+    def __init__(self, codes: np.ndarray):
+        powers, self._inverse = self._tables(len(codes) + 1)
+        self._sums = np.zeros(len(codes) + 1, _U64)
+        np.cumsum(codes * powers[:len(codes)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
@@ -109,4 +109,4 @@ class RollingHash:
 def word_hashes(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = EXACT_CODES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words (runs without ASCII white space) and the text each is in."""
     starts, ends, owner = runs(~SPACE[data], offsets)
-    return mixed(RollingHash(data, codes).of(starts, ends) + (ends - starts).astype(_U64)), owner
+    return mixed(RollingHash(codes[data]).of(starts, ends) + (ends - starts).astype(_U64)), owner
