@@ -235,6 +235,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without the near-duplicates of documents that stay."""
+    gone = near_duplicate_groups(docs, id_col, text_col, width, percent).filter("not kept").select(F.col("doc_id").alias("_gone"))
+    return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: its shingles, the group of near-duplicates it is in, and whether it stays."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), width=4)
