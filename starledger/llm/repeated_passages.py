@@ -122,9 +122,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Runs are equal if their 64-bit hashes are.
     """
-    key = {"doc": F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)),
-           "twin": F.pmod(F.xxhash64(text_col), F.lit(1 << 16)).cast("int")}
-    texts = docs.select(*[c.alias(k) for k, c in key.items()], F.col(text_col).alias("text"))
+    added = ["n_words", "n_removed", "kept_text"]
+    kept = [c for c in docs.columns if c not in added]
+    # Both joins below take the texts from these same columns, so Spark moves the texts once.
+    texts = docs.select(
+        F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)).alias("doc"),
+        F.coalesce(F.pmod(F.xxhash64(text_col), F.lit(1 << 16)), F.lit(0)).cast("int").alias("twin"),
+        F.col(text_col).alias("text"), F.struct(*[c for c in kept if c != text_col]).alias("row"))
     reach = window - anchor + 1
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,15 +149,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def per_document(places: DataFrame) -> DataFrame:
         return places.groupBy("doc", "twin").agg(F.collect_list("place").alias("places"))
 
-    repeated = per_document(_repeated(texts.mapInArrow(list_anchors, found), first_too=True))
-    windows = texts.join(repeated, ["doc", "twin"]).select("doc", "twin", "text", "places").mapInArrow(list_windows, found)
+    repeated = per_document(_repeated(texts.drop("row").mapInArrow(list_anchors, found), first_too=True))
+    windows = texts.join(repeated, ["doc", "twin"]).select("doc", "twin", "text", "places", "row").mapInArrow(list_windows, found)
     removed = per_document(_repeated(windows, first_too=False))
 
-    added = ["n_words", "n_removed", "kept_text"]
-    kept = [c for c in docs.columns if c not in added]
-    rows = docs.withColumns({f"_{k}": c for k, c in key.items()}).join(
-        removed.select(F.col("doc").alias("_doc"), F.col("twin").alias("_twin"), "places"), ["_doc", "_twin"], "left").select(
-        F.col(text_col).alias("_text"), "places", F.struct(*kept).alias("_row"))
+    rows = texts.join(removed, ["doc", "twin"], "left").select("text", "places", "row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,10 +169,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     gone.append(int(drop.sum()))
                     words = [w for w, d in zip(words, drop.tolist(), strict=True) if not d]
                 texts.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(counts), pa.array(gone), pa.array(texts, pa.string())], ["_row", *added])
+            yield pa.RecordBatch.from_arrays([*batch.columns[::2], pa.array(counts), pa.array(gone), pa.array(texts, pa.string())], ["text", "row", *added])
 
-    schema = T.StructType([rows.schema["_row"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
-    return rows.mapInArrow(cut, schema).select("_row.*", *added)
+    schema = T.StructType([rows.schema["text"], rows.schema["row"], T.StructField("n_words", T.LongType()),
+                           T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
+    return rows.mapInArrow(cut, schema).select(*[(F.col("text") if c == text_col else F.col("row")[c]).alias(c) for c in kept], *added)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
