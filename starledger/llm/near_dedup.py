@@ -27,7 +27,7 @@ _ODD = mixed(np.arange(64, dtype=_U64), 3) | _U64(1)
 LEAST_AGREEMENT = 0.65
 
 #: Documents of a band that one task compares at a time.
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 512
 
 # A band's hub is its smallest id after an exclusive-or with one of these, so that a group of
 # copies that shares many bands gets a few hubs and not one only.
@@ -131,63 +131,72 @@ def _shingle_table(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(list_sets, "doc_id bigint, shingles binary")
 
 
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two whole shingle sets overlap by ``percent`` of their union or more."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets overlap by ``percent`` of their union or more."""
+    """The pairs (a, b) that are linked."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), _U64), np.frombuffer(y.as_buffer(), _U64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            keep = [_linked(np.frombuffer(x.as_buffer(), _U64), np.frombuffer(y.as_buffer(), _U64), percent)
+                    for x, y in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
     one, other = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return (x == y).mean(axis=-1) >= LEAST_AGREEMENT
-
-
 def _with_alike_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs whose sketches agree enough to be worth a full comparison."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in batch.columns[2:])
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(_alike(x, y))) for c in batch.columns[:2]], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array((x == y).mean(axis=1) >= LEAST_AGREEMENT)) for c in batch.columns[:2]], ["a", "b"])
 
     one, other = (sketches.select(F.col("rep").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in ("a", "b"))
     return pairs.join(one, "a").join(other, "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs that share a band and have like sketches, but lie in different components so far.
+def _missing_links(members: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a band but lie in different components so far.
 
     A band is compared block by block: each of its documents is sent to the tasks of the block
-    pairs it belongs to. A pair that shares several bands comes from the first of them.
+    pairs it belongs to. Pairs with like sketches are compared in full there, the likest first,
+    until their components are joined; so only links leave the task, and never the pairs. A pair
+    that shares several bands is compared in the first of them.
     """
     labelled = members.join(components.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed_bands = labelled.groupBy("key", "band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_size"))
     mixed_bands = mixed_bands.filter("_low < _high").select("key", "band", F.floor((F.col("_size") - 1) / BLOCK_ROWS + 1).cast("int").alias("_blocks"))
-    rows = labelled.join(mixed_bands, ["key", "band"]).join(sketches.select("rep", "sketch"), "rep")
+    rows = labelled.join(mixed_bands, ["key", "band"]).join(sketches.select("rep", "sketch"), "rep").join(
+        sets.select(F.col("doc_id").alias("rep"), "shingles"), "rep")
     block = F.pmod(F.xxhash64("rep"), F.col("_blocks")).cast("int")
     rows = rows.withColumn("block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    rows = rows.select("key", "band", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "rep", "component", "sketch")
+    rows = rows.select("key", "band", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "rep", "component", "sketch", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
-        rep, component, block = (table[c].to_numpy() for c in ("rep", "component", "block"))
+        rep, component, block = (table[c].to_numpy().copy() for c in ("rep", "component", "block"))
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(rep), BANDS, BAND_ROWS)
         band, low, high = (table[c][0].as_py() for c in ("band", "low", "high"))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        shingles = [np.frombuffer(x.as_buffer(), _U64) for x in table["shingles"]]
+        links = []
         for i in left:
             j = right[(component[right] != component[i]) & ((rep[right] > rep[i]) | (low != high))]
             same = sketch[j] == sketch[i]
-            j = j[(same.mean(axis=(1, 2)) >= LEAST_AGREEMENT) & ~same[:, :band].all(axis=2).any(axis=1)]
-            a.append(np.full(len(j), rep[i]))
-            b.append(rep[j])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            agreement = same.mean(axis=(1, 2))
+            agreement[same[:, :band].all(axis=2).any(axis=1)] = 0
+            for k in j[np.argsort(-agreement, kind="stable")][:np.count_nonzero(agreement >= LEAST_AGREEMENT)]:
+                if component[k] != component[i] and _linked(shingles[i], shingles[k], percent):
+                    links.append((rep[i], rep[k]))
+                    component[component == component[k]] = component[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return rows.groupBy("key", "band", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
@@ -224,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     to_hubs = members.filter("rep <> hub").select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
     links = write_table(_confirmed(_with_alike_sketches(to_hubs, reps), sets, percent), f"{run}/hub-links")
     components = connected_components(links)
-    more = write_table(_confirmed(_open_pairs(members, components, reps), sets, percent), f"{run}/more-links")
+    more = write_table(_missing_links(members, components, reps, sets, percent), f"{run}/more-links")
     components = connected_components(components.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = classes.join(components.withColumnRenamed("id", "rep"), "rep", "left").select(*same_set, F.coalesce("component", "rep").alias("_component"))
