@@ -18,13 +18,14 @@ from starledger.functions import instant_literal, month_bucket, utc_wall_clock
 SKETCH_BINS = 1024
 
 
+def human_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows of type exactly User with a known id, whatever their time."""
+    return raw.filter((F.col("user_type") == F.lit("User")) & F.col("user_id").isNotNull())
+
+
 def human_stars(raw: DataFrame) -> DataFrame:
-    """Raw rows of the enriched layer (type exactly User, after the epoch) with a known id."""
-    return raw.filter(
-        (F.col("user_type") == F.lit("User"))
-        & F.col("user_id").isNotNull()
-        & (F.col("starred_at") > F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)))
-    )
+    """Human rows of the enriched layer, which starts after the epoch."""
+    return human_rows(raw).filter(F.col("starred_at") > F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)))
 
 
 def star_pairs(raw: DataFrame, with_username: bool = True) -> DataFrame:
@@ -138,7 +139,7 @@ def repo_co_stars(raw: DataFrame) -> DataFrame:
     Accounts are grouped by the set of repositories they starred (``set_overlap``), so work
     per set is bounded by the tracked set's size.
     """
-    return set_overlap(human_stars(raw), "user_id", "repo_name", "repo_a", "repo_b")
+    return set_overlap(human_rows(raw), "user_id", "repo_name", "repo_a", "repo_b")
 
 
 def repo_topics(tracked: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def approx_repo_similarity(raw: DataFrame, bins: int = SKETCH_BINS) -> DataFrame
     summary (one row per repository) with itself; everything that grows with the stars is
     reduced to at most ``bins`` rows per repository before that.
     """
-    humans = human_stars(raw).select("user_id", "repo_name")
+    humans = human_rows(raw).select("user_id", "repo_name")
     sketch = minhash_sketches(humans, bins)
     filled = sketch.groupBy("repo_name").agg(F.count(F.lit(1)).alias("filled"))
     a = sketch.select(F.col("repo_name").alias("repo_a"), "bin", F.col("value").alias("va"))

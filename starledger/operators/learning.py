@@ -109,23 +109,24 @@ def monthly_stars(raw: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("stars"))
 
 
-def star_forecast(raw: DataFrame, window_months: int = 12) -> DataFrame:
+def star_forecast(raw: DataFrame, window_months: int | None = None) -> DataFrame:
     """Forecast of next month's new stars per repository from a linear trend.
 
-    History is every full month before the month of the newest star. Over the last
-    ``window_months`` of it (months without stars count 0) a least-squares line is fitted
+    History is every full month before the month of the newest star, from the repository's
+    first star on, or its last ``window_months`` if given. Over it (months without stars count
+    0) a least-squares line is fitted
     with the built-in regression aggregates and read off at the month after the newest
     star's month, floored at 0. Work is one row per repository and month.
     """
     monthly = monthly_stars(raw)
     current = raw.agg(month_bucket(utc_wall_clock(F.max("starred_at")))).scalar()
-    # Each repository's rows for the window's months, generated in place.
-    months = F.explode(F.sequence(
-        F.add_months(F.to_date(current), -window_months),
-        F.add_months(F.to_date(current), -1),
-        F.expr("INTERVAL 1 MONTH"),
-    ))
-    grid = monthly.select("repo_name").distinct().select(
+    last = F.add_months(F.to_date(current), -1)
+    start = F.least(F.to_date("first"), last)
+    if window_months is not None:
+        start = F.add_months(F.to_date(current), -window_months)
+    # Each repository's rows for the months of its history, generated in place.
+    months = F.explode(F.sequence(start, last, F.expr("INTERVAL 1 MONTH")))
+    grid = monthly.groupBy("repo_name").agg(F.min("month").alias("first")).select(
         "repo_name", months.alias("m"), current.alias("current_month")).select(
         "repo_name", F.col("m").cast("timestamp_ntz").alias("month"), "current_month")
     filled = grid.join(monthly, ["repo_name", "month"], "left").withColumn(

@@ -51,9 +51,11 @@ def response_class(body="body", rate_remaining="rate_remaining") -> F.Column:
     A JSON array is ``empty`` or ``data`` (quota ignored). A JSON object with a text
     ``message`` is ``rate_limited`` when the remaining quota (999 if absent) is under 50,
     else ``page_cap`` when the message mentions the pagination limit, else ``error``.
-    Anything else, such as HTML or cut-off JSON, is ``malformed``.
+    Anything else, such as HTML, cut-off JSON or JSON with text after it, is ``malformed``.
     """
     b = F.col(body)
+    # Inside brackets a whole JSON value is one element; trailing text makes the list invalid.
+    whole = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
     length = F.json_array_length(b)
     keys = F.json_object_keys(b)
     message_is_text = F.expr(
@@ -61,7 +63,8 @@ def response_class(body="body", rate_remaining="rate_remaining") -> F.Column:
     message = F.get_json_object(b, "$.message")
     quota = F.coalesce(F.col(rate_remaining), F.lit(MISSING_QUOTA))
     return (
-        F.when(length == 0, F.lit("empty"))
+        F.when(~F.coalesce(whole, F.lit(False)), F.lit("malformed"))
+        .when(length == 0, F.lit("empty"))
         .when(length > 0, F.lit("data"))
         .when(F.array_contains(keys, "message") & message_is_text,
               F.when(quota < LOW_QUOTA, F.lit("rate_limited"))

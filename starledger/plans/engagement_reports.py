@@ -9,10 +9,8 @@ from starledger.operators import engagement
 from starledger.plans.common import TRENDING_AS_OF, raw_stars, tracked_repos
 
 # Reference SQL (DuckDB). PAIRS: one row per human (user_id, repo_name) at its earliest star.
-_HUMANS = """
-SELECT * FROM raw_stars WHERE user_type = 'User' AND user_id IS NOT NULL
-  AND starred_at > TIMESTAMPTZ '1970-01-01 00:00:00+00'
-"""
+_HUMAN_ROWS = "SELECT * FROM raw_stars WHERE user_type = 'User' AND user_id IS NOT NULL"
+_HUMANS = f"{_HUMAN_ROWS} AND starred_at > TIMESTAMPTZ '1970-01-01 00:00:00+00'"
 _PAIRS = f"""
 SELECT user_id, repo_name, arg_max(login, (-epoch_us(starred_at), login)) AS username,
        timezone('UTC', min(starred_at)) AS starred_at,
@@ -57,7 +55,7 @@ WHERE rank <= 100
 """
 
 REPO_CO_STARS_SQL = f"""
-WITH h AS (SELECT DISTINCT user_id, repo_name FROM ({_HUMANS}) x),
+WITH h AS (SELECT DISTINCT user_id, repo_name FROM ({_HUMAN_ROWS}) x),
 s AS (SELECT repo_name, count(*) AS n FROM h GROUP BY repo_name),
 p AS (SELECT a.repo_name AS repo_a, b.repo_name AS repo_b, count(*) AS shared
       FROM h a JOIN h b ON a.user_id = b.user_id AND a.repo_name < b.repo_name GROUP BY ALL)

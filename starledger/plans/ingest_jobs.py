@@ -206,14 +206,14 @@ def page_record_winners(records: DataFrame) -> DataFrame:
 
 
 def ingest_pages(spark: SparkSession, pages_df: DataFrame, raw: DataFrame | None, out_path: str,
-                 run_at: dt.datetime, per_repo: bool = False) -> tuple[DataFrame | None, LoadReport]:
+                 run_at: dt.datetime, per_repo: bool = False) -> tuple[DataFrame, LoadReport]:
     """Daily ingest of landed responses into the raw table.
 
     Classifies responses, stops each crawl at its first terminal page, flattens records with
     a declared schema, keeps records from the cursor's date on (one cursor, or one per
     repository), keeps the latest record per key and upserts it with ``loaded_at = run_at``.
     The kept batch is landed first so that the emptiness test, the counts and the merge all
-    read it instead of recomputing it. Nothing is written when no record is kept.
+    read it instead of recomputing it. When no record is kept the raw table stays as it is, empty if there was none.
     """
     records = star_records_from_pages(pages_df).filter(F.col("login").isNotNull())
     if raw is None:
@@ -232,7 +232,7 @@ def ingest_pages(spark: SparkSession, pages_df: DataFrame, raw: DataFrame | None
     batch = write_table(batch, f"{out_path}_batch")
     if batch.isEmpty():
         log.info("ingest: cursor %s, no records kept; raw table unchanged", global_cursor)
-        return raw, LoadReport(global_cursor, 0, 0, 0, False)
+        return batch if raw is None else raw, LoadReport(global_cursor, 0, 0, 0, False)
     if raw is None:
         counts = (batch.count(), 0)
         merged = batch
