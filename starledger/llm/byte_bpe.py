@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Encoded words that a worker remembers before it starts afresh; it bounds memory only.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 _NO_RANK = 1 << 60
 
@@ -187,8 +187,8 @@ class ByteBpe:
 _ENCODERS: dict[str, ByteBpe] = {}
 
 
-def _text_groups(column: pa.Array, most: int = 4 << 20) -> Iterator[list[str | None]]:
-    """The texts in lists of a few megabytes."""
+def _text_groups(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str | None]]:
+    """The texts in lists of about a megabyte."""
     group, size = [], 0
     for value in column:
         group.append(text := value.as_py())

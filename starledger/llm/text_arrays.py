@@ -1,7 +1,7 @@
 """Vectorised views of a column of texts: UTF-8 bytes, words and word hashes as numpy arrays.
 
-Spark hands a task its rows as Arrow batches. These helpers cut a batch into slices of a few
-megabytes (a longer text gets a slice of its own), so that the memory of a task depends on
+Spark hands a task its rows as Arrow batches. These helpers cut a batch into slices of about a
+megabyte (a longer text gets a slice of its own), so that the memory of a task depends on
 its longest text and not on the batch.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 # The white space of ASCII: space, and tab to carriage return.
 SPACE = np.zeros(256, bool)
