@@ -91,7 +91,7 @@ def deal_slots(slots: list[int], shard_slots: int = SHARD_SLOTS, seed: int = 0)
             counts += np.minimum(rng.multinomial(need, free / free.sum()), free)
         shards.append(counts)
         left = left - counts
-    return np.array(shards, np.int64).reshape(-1, len(slots))
+    return np.array(shards, np.int64).reshape(len(shards), len(slots))
 
 
 @dataclass(frozen=True)
