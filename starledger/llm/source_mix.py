@@ -171,7 +171,8 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
                                F.explode(F.sequence(F.floor(F.col("_start") / length), last)).alias("_block"))
     words = F.least(F.col("_start") + F.col("_size"), (F.col("_block") + 1) * length) - F.greatest("_start", F.col("_block") * length)
     times = mix.slots.groupBy(F.col("source_no").alias("_source_no"), F.col("block").alias("_block")).agg(F.count(F.lit(1)).alias("_times"))
-    taken = pieces.withColumn("_words", words).join(times, ["_source_no", "_block"], "left").groupBy(
+    # Spark takes the dealt slots for a small table and would broadcast them; they grow with the mix.
+    taken = pieces.withColumn("_words", words).join(times.hint("merge"), ["_source_no", "_block"], "left").groupBy(
         id_col, "_source_no", "_row", "_size").agg(F.sum(F.col("_words") * F.coalesce("_times", F.lit(0))).alias("taken"))
     return taken.join(F.broadcast(mix.sources), F.col("_source_no") == F.col("source_no")).select(
         id_col, F.col("_size").alias("size"), "source_size", "target", F.col("taken").cast("bigint").alias("taken"))
@@ -206,7 +207,7 @@ def mixed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     blocks = rows.mapInArrow(cut, schema).groupBy("_source_no", "_block").agg(
         F.sort_array(F.collect_list(F.struct("_start", "_text", "_doc"))).alias("_parts"))
-    chosen = mix.slots.select("shard", "slot", F.col("source_no").alias("_source_no"), F.col("block").alias("_block")).join(blocks, ["_source_no", "_block"])
+    chosen = mix.slots.select("shard", "slot", F.col("source_no").alias("_source_no"), F.col("block").alias("_block")).hint("merge").join(blocks, ["_source_no", "_block"])
     first = F.col("_parts")[0]["_doc"]
     return chosen.select("shard", "slot", *[
         (F.array_join(F.col("_parts")["_text"], " ") if c == text_col else first[c]).alias(c) for c in columns])
