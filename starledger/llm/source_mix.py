@@ -27,6 +27,9 @@ WEIGHTS, FACTOR, MOST_TIMES = (5, 2, 1), 1.5, 2
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 20
 
+#: Slots that a worker lists at a time, and in one task about.
+RUN_SLOTS, TASK_SLOTS = 1 << 14, 1 << 20
+
 #: Documents are dealt into buckets of about this many to find their places in a source.
 BUCKET_ROWS = 20_000
 
@@ -139,10 +142,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     counts = deal_slots(taken, shard_slots, seed)
     before = np.cumsum(counts, axis=0) - counts
     within = np.cumsum(counts, axis=1) - counts
-    piece = 1 << 14
-    runs = [(shard, i, int(within[shard, i]) + at, int(before[shard, i]) + at, min(piece, int(counts[shard, i]) - at), blocks[i])
-            for shard in range(len(counts)) for i in range(len(sizes)) for at in range(0, int(counts[shard, i]), piece)]
+    runs = [(shard, i, int(within[shard, i]), int(before[shard, i]), int(counts[shard, i]), blocks[i])
+            for shard, i in np.argwhere(counts).tolist()]
     plan = spark.createDataFrame(runs, "shard int, source_no int, slot bigint, nth bigint, count bigint, blocks bigint")
+    plan = plan.withColumn("_at", F.explode(F.expr(f"sequence(0L, count - 1, {RUN_SLOTS}L)"))).select(
+        "shard", "source_no", (F.col("slot") + F.col("_at")).alias("slot"), (F.col("nth") + F.col("_at")).alias("nth"),
+        F.least(F.lit(RUN_SLOTS), F.col("count") - F.col("_at")).alias("count"), "blocks")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +160,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
                      pa.array(np.full(len(nth), run["source_no"], np.int32)), pa.array(permuted(nth % size, size, key))],
                     ["shard", "slot", "source_no", "block"])
 
-    slots = plan.repartition("shard", "source_no", "slot").mapInArrow(take, "shard int, slot bigint, source_no int, block bigint")
+    # A given number of tasks, since Spark would merge so few rows into one.
+    slots = plan.repartition(1 + sum(taken) // TASK_SLOTS, "shard", "source_no", "slot").mapInArrow(take, "shard int, slot bigint, source_no int, block bigint")
     return Mix(places, slots, sources, block_words)
 
 
