@@ -19,14 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.session import new_run_dir
-from starledger.sources.tables import read_table
+from starledger.sources.tables import read_table, write_table
 
 #: Compressed size at which a file is closed, and payload bytes that a shard covers about.
-FILE_BYTES, SHARD_BYTES = 1 << 30, 2 << 30
+FILE_BYTES, SHARD_BYTES = 1 << 30, 1 << 30
 
 #: Ids are counted in this many equal ranges to cut shards; small archives get up to LEAST_SHARDS.
 ID_RANGES, LEAST_SHARDS = 4_096, 48
@@ -93,10 +93,12 @@ class _ArchiveFile:
             self._fs.delete_file(self._temporary)
 
 
-def _shards(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``_shard``: consecutive id ranges of about equal payload.
+def _shard_of_ranges(pages: DataFrame) -> tuple[Column, DataFrame, int]:
+    """Cut the ids into consecutive shards of about equal payload.
 
-    The driver gets one count per id range, at most ID_RANGES of them. Rows without an id are in shard 0.
+    Returns a row's id range, the shard of each range (``_range``, ``_shard``) and the number of
+    shards. The driver gets one count per range, at most ID_RANGES of them. Rows without an id are
+    in the first range.
     """
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     width = max(1, -(-((high or 0) - (low or 0) + 1) // ID_RANGES))
@@ -107,8 +109,7 @@ def _shards(pages: DataFrame) -> DataFrame:
     order = sorted(sizes)
     ends = np.cumsum([sizes[r] for r in order])
     shard = ((ends - 1) * count // max(total, 1)).tolist()
-    table = pages.sparkSession.createDataFrame(list(zip(order, shard, strict=True)), "_range int, _shard int")
-    return pages.withColumn("_range", place).join(F.broadcast(table), "_range").drop("_range")
+    return place, pages.sparkSession.createDataFrame(list(zip(order, shard, strict=True)), "_range int, _shard int"), count
 
 
 def write_archives(pages: DataFrame, root: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -116,26 +117,41 @@ def write_archives(pages: DataFrame, root: str, id_col: str = "page_id", url_col
     """Write one record per page under ``root`` and return the manifest (file, shard, records, bytes).
 
     Of pages with equal payloads the one with the largest id is stored in full; the others are
-    revisits of it and their payload is not moved. A null html is an empty payload. Rows that
+    revisits of it without a payload. A null html is an empty payload. Rows that
     repeat that largest id are all stored in full, as are pages without an id if none has one.
-    ``root`` must be a new folder that all executors reach.
+    ``root`` must be a new folder that all executors reach. Beside the archives it holds their
+    manifest and an index of each page's payload size and hashes.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    rows = rows.withColumns({"payload_bytes": F.octet_length("payload").cast("bigint"), "_content": F.unhex(F.sha2("payload", 256))})
-    stored = rows.groupBy("_content").agg(F.max("page_id").alias("_stored"), F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("_stored")), F.col("_stored"))
-    rows = rows.join(stored, "_content", "left").withColumns({"refers_to": refers_to, "sha1": F.unhex(F.sha1("payload"))})
-    rows = rows.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
-    rows = _shards(rows).select("_shard", "page_id", "url", "payload", "payload_bytes", "sha1", "refers_to")
-    rows = rows.repartition("_shard").sortWithinPartitions("_shard", "page_id", "url", "sha1")
+    # SHA-1 can be made to collide, so a hash of another kind stands beside it.
+    rows = rows.withColumns({"payload_bytes": F.octet_length("payload").cast("bigint"), "sha1": F.unhex(F.sha1("payload")), "check": F.xxhash64("payload")})
+    index = write_table(rows.select("page_id", "payload_bytes", "sha1", "check"), f"{root}/index")
+    place, ranges, shards = _shard_of_ranges(index)
+
+    # Only ids and hashes meet to find equal payloads. What comes of it travels as a note that
+    # sorts right before its page's record, so that a payload is moved once.
+    content = ["sha1", "check"]
+    stored = index.groupBy(*content).agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    notes = index.join(stored, content).filter(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+    rows = rows.withColumn("is_record", F.lit(True)).unionByName(
+        notes.select("page_id", *content, "refers_to", F.lit(False).alias("is_record")), allowMissingColumns=True)
+    rows = rows.withColumn("_range", place).join(F.broadcast(ranges), "_range")
+    rows = rows.select("_shard", "page_id", *content, "is_record", "url", "payload", "payload_bytes", "refers_to")
+    rows = rows.repartitionById(shards, "_shard").sortWithinPartitions("_shard", "page_id", *content, "is_record", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, part, out, done = None, 0, None, []
+        shard, part, out, done, noted = None, 0, None, [], None
         try:
             for batch in batches:
                 for i in range(batch.num_rows):
-                    at, page_id, url, payload, size, sha1, refers_to = (c[i].as_py() for c in batch.columns)
+                    at, page_id, sha1, check, is_record = (c[i].as_py() for c in batch.columns[:5])
+                    if not is_record:
+                        noted = page_id, sha1, check, batch.column(8)[i].as_py()
+                        continue
+                    refers_to = noted[3] if noted and noted[:3] == (page_id, sha1, check) else None
+                    url, size = batch.column(5)[i].as_py(), batch.column(7)[i].as_py()
+                    payload = batch.column(6)[i].as_py() if refers_to is None else None
                     if out and (at != shard or out.size >= file_bytes):
                         out.commit()
                         done.append((out.name, shard, out.records, out.size))
@@ -225,7 +241,8 @@ def read_archives(manifest: DataFrame, root: str, with_payload: bool = True) ->
                     raise ValueError(f"{name} has {count} records, its manifest {records}")
                 yield batch_of(found)
 
-    return manifest.select("file", "records").repartition("file").mapInArrow(read, schema)
+    # A given number of partitions, since Spark would merge so few rows into one task.
+    return manifest.select("file", "records").repartition(max(1, manifest.count()), "file").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
