@@ -85,12 +85,16 @@ def cohort_retention(raw: DataFrame) -> DataFrame:
 
 
 def next_repo_transitions(pairs: DataFrame) -> DataFrame:
-    """Counts of consecutive (repository -> next repository) steps in each account's stars."""
+    """Counts of consecutive (repository -> next repository) steps in each account's stars.
+
+    ``pairs`` has one row per account and repository, so an account makes a step once at most and
+    the steps count the accounts too.
+    """
     w = Window.partitionBy("user_id").orderBy("starred_at", "repo_name")
     steps = pairs.select("user_id", F.col("repo_name").alias("from_repo"),
                          F.lead("repo_name").over(w).alias("to_repo")).filter(F.col("to_repo").isNotNull())
     return steps.groupBy("from_repo", "to_repo").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("accounts"))
+        F.count(F.lit(1)).alias("transitions")).withColumn("accounts", F.col("transitions"))
 
 
 def early_adopters(pairs: DataFrame, k: int = 100) -> DataFrame:

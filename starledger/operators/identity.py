@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions import days_floor_between, iso_instant, seconds_between
-from starledger.operators.pages import classify_responses, crawl_summary, distinct_responses, flatten_pages
+from starledger.operators.pages import crawl_summary, distinct_responses, flatten_pages
 from starledger.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -128,7 +128,7 @@ def unstar_detection(pages: DataFrame, raw: DataFrame) -> DataFrame:
     """Raw stars absent from a later complete walk (ended by an empty page) of their repository."""
     complete = crawl_summary(pages).filter(F.col("outcome") == F.lit("empty")).select(
         "crawl_id", F.col("repo_name").alias("crawl_repo"), "started_at")
-    data = classify_responses(distinct_responses(pages)).filter(F.col("response_class") == "data")
+    data = distinct_responses(pages).filter(F.col("response_class") == "data")
     seen = flatten_pages(data.join(complete.select("crawl_id"), "crawl_id", "left_semi")).select(
         "crawl_id", "user_id").filter(F.col("user_id").isNotNull()).distinct()
     candidates = raw.filter(F.col("user_id").isNotNull()).join(

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions import epoch_ntz, iso_instant, utc_date
+from starledger.functions import epoch_ntz, instant_literal, iso_instant, utc_date
 from starledger.operators.keyed import latest_per_key, not_null_first, upsert_by_key
 from starledger.operators.layers import ENRICHED_COLUMNS, base_projection, enrich_stars
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 RAW_KEY = ("login", "repo_name")
 RAW_COLUMNS = ["login", "user_id", "user_type", "repo_name", "starred_at", "loaded_at"]
 
@@ -108,18 +109,24 @@ def merge_upsert(target: DataFrame, batch_records: DataFrame) -> DataFrame:
     return upsert_by_key(target.select(*RAW_COLUMNS), winners, list(RAW_KEY))
 
 
+def stored_keys(target: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those of ``keys`` that ``target`` holds, once each.
+
+    The table is cut down to the batch's keys before anything is made distinct, so a small batch
+    is broadcast and the table is not shuffled.
+    """
+    return target.select(*RAW_KEY).join(keys.select(*RAW_KEY), list(RAW_KEY), "left_semi").distinct()
+
+
 def load_metrics(target: DataFrame, batch_records: DataFrame) -> DataFrame:
     """One row describing an upsert: cursor before it, records, keys inserted and replaced."""
     cursor = target.agg(F.max("starred_at")).scalar()
     records = batch_records.agg(F.count(F.lit(1))).scalar()
     keys = batch_records.select(*RAW_KEY).distinct()
-    present = target.select(*RAW_KEY).distinct().withColumn("_present", F.lit(True))
-    counted = keys.join(present, list(RAW_KEY), "left").agg(
-        F.count(F.lit(1)).alias("batch_keys"),
-        F.count_if(F.col("_present").isNull()).alias("inserted"),
-        F.count_if(F.col("_present").isNotNull()).alias("replaced"),
-    )
-    return counted.select(cursor.alias("cursor"), records.alias("records"), "batch_keys", "inserted", "replaced")
+    replaced = stored_keys(target, keys).agg(F.count(F.lit(1))).scalar()
+    return keys.agg(F.count(F.lit(1)).alias("batch_keys")).select(
+        cursor.alias("cursor"), records.alias("records"), "batch_keys",
+        (F.col("batch_keys") - replaced).alias("inserted"), replaced.alias("replaced"))
 
 
 def enriched_run(raw: DataFrame, high_water: DataFrame | None = None,
@@ -128,13 +135,16 @@ def enriched_run(raw: DataFrame, high_water: DataFrame | None = None,
 
     ``high_water`` is a one-row frame with column ``high_water`` (timestamp_ntz).
     """
-    base = base_projection(raw.filter(F.col("user_type") == F.lit("User")))
+    humans = raw.filter(F.col("user_type") == F.lit("User"))
     if high_water is None:
-        return enrich_stars(base)
+        return enrich_stars(base_projection(humans))
     mark = F.col("high_water")
     if lookback is not None:
         mark = mark - F.make_dt_interval(F.lit(lookback.days), F.lit(0), F.lit(0),
                                          F.lit(lookback.seconds).cast("decimal(18,6)"))
+    # The same cut on the stored instant reaches the scan, which then skips older row groups.
+    since = high_water.agg(F.max(instant_literal(EPOCH) + (mark - epoch_ntz()))).scalar()
+    base = base_projection(humans.filter(F.col("starred_at") > since))
     joined = base.withColumn("high_water", high_water.agg(F.max("high_water")).scalar())
     return enrich_stars(joined, mark).select(*ENRICHED_COLUMNS)
 
@@ -173,7 +183,7 @@ def load_step_counts(raw: DataFrame, records: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    raw_keys = raw.select(*RAW_KEY).distinct().withColumn("_in_raw", F.lit(True))
+    raw_keys = stored_keys(raw, records).withColumn("_in_raw", F.lit(True))
     per_key = records.groupBy("load_id", *RAW_KEY).agg(F.count(F.lit(1)).alias("_rows"))
     first_load = records.groupBy(*RAW_KEY).agg(F.min("load_id").alias("_first"))
     flagged = per_key.join(first_load, list(RAW_KEY)).join(raw_keys, list(RAW_KEY), "left")

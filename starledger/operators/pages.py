@@ -80,9 +80,17 @@ def classify_responses(pages: DataFrame) -> DataFrame:
         "records", F.when(F.col("response_class") == "data", F.json_array_length("body")))
 
 
-def distinct_responses(pages: DataFrame) -> DataFrame:
-    """Exact duplicate landed rows count once."""
-    return pages.dropDuplicates()
+def distinct_responses(pages: DataFrame, elements: T.ArrayType = RECORD_SCHEMA) -> DataFrame:
+    """Classified responses, with exact duplicates of landed rows counted once.
+
+    ``elements`` holds the parsed elements of a data body. ``body`` becomes a hash of itself, so
+    that no body is shuffled; the elements are parsed only if something reads them.
+    """
+    classified = classify_responses(pages)
+    parsed = classified.withColumns({
+        "elements": F.when(F.col("response_class") == "data", F.from_json("body", elements)),
+        "body": F.sha2("body", 256)})
+    return parsed.dropDuplicates([c for c in parsed.columns if c != "elements"])
 
 
 def crawl_stops(classified: DataFrame) -> DataFrame:
@@ -91,13 +99,15 @@ def crawl_stops(classified: DataFrame) -> DataFrame:
     return classified.groupBy("crawl_id").agg(F.min(F.when(terminal, F.col("page"))).alias("stop_page"))
 
 
-def truncate_at_terminal_page(pages: DataFrame) -> DataFrame:
+def truncate_at_terminal_page(pages: DataFrame, elements: T.ArrayType = RECORD_SCHEMA) -> DataFrame:
     """Data rows of each crawl before its first terminal page; all of them if none.
 
+    The rows are those of ``distinct_responses``: parsed elements and a hash in place of the body.
+
     The per-crawl stop is an aggregate joined back on ``crawl_id``; adaptive execution
     broadcasts it when small and splits a hot crawl on the other side when not.
     """
-    classified = classify_responses(distinct_responses(pages))
+    classified = distinct_responses(pages, elements)
     stops = crawl_stops(classified)
     return (
         classified.filter(F.col("response_class") == "data")
@@ -114,7 +124,7 @@ def flatten_pages(kept: DataFrame) -> DataFrame:
     """
     elements = kept.select(
         "crawl_id", "repo_name", "page", "attempt", "fetched_at",
-        F.posexplode(F.from_json("body", RECORD_SCHEMA)).alias("pos0", "rec"),
+        F.posexplode("elements").alias("pos0", "rec"),
     )
     return elements.select(
         "crawl_id", "repo_name", "page", "attempt",
@@ -169,7 +179,7 @@ def running_page_total(kept: DataFrame) -> DataFrame:
 
 def refetch_schedule(pages: DataFrame) -> DataFrame:
     """Rate-limited responses never followed by a data response for the same crawl and page."""
-    classified = classify_responses(distinct_responses(pages)).drop("body")
+    classified = distinct_responses(pages).drop("body", "elements")
     limited = classified.filter(F.col("response_class") == "rate_limited").alias("l")
     recovered = classified.filter(F.col("response_class") == "data").select(
         "crawl_id", "page", F.col("fetched_at").alias("data_at")).alias("d")
@@ -190,7 +200,7 @@ def refetch_schedule(pages: DataFrame) -> DataFrame:
 
 def crawl_summary(pages: DataFrame) -> DataFrame:
     """One health line per crawl: size, records, rate limits and how the walk ended."""
-    classified = classify_responses(distinct_responses(pages)).drop("body")
+    classified = distinct_responses(pages).drop("body", "elements")
     terminal = F.col("response_class").isin(*TERMINAL_CLASSES)
     # Terminal row with the smallest page, the latest response breaking ties.
     end_key = F.when(terminal, F.struct(F.col("page"), -F.unix_micros("fetched_at")))

@@ -237,10 +237,8 @@ def ingest_pages(spark: SparkSession, pages_df: DataFrame, raw: DataFrame | None
         counts = (batch.count(), 0)
         merged = batch
     else:
-        present = raw.select(*RAW_KEY).distinct().withColumn("_present", F.lit(True))
-        row = batch.select(*RAW_KEY).join(present, list(RAW_KEY), "left").agg(
-            F.count_if(F.col("_present").isNull()), F.count_if(F.col("_present").isNotNull())).first()
-        counts = (int(row[0]), int(row[1]))
+        replaced = incremental.stored_keys(raw, batch).count()
+        counts = (batch.count() - replaced, replaced)
         merged = upsert_by_key(raw.select(*RAW_COLUMNS), batch, list(RAW_KEY))
     out = write_table(merged, out_path)
     report = LoadReport(global_cursor, counts[0] + counts[1], counts[0], counts[1], True)

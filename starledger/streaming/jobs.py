@@ -19,7 +19,7 @@ from starledger.functions import iso_instant
 from starledger.operators import layers
 from starledger.operators.incremental import RAW_COLUMNS, RAW_KEY, record_order
 from starledger.operators.keyed import latest_per_key
-from starledger.operators.pages import RESPONSE_SCHEMA, classify_responses, flatten_pages
+from starledger.operators.pages import RESPONSE_SCHEMA, distinct_responses, flatten_pages
 from starledger.streaming.state import VersionedTable
 
 RECORD_SCHEMA = T.StructType([
@@ -90,7 +90,7 @@ def stream_ingest(spark: SparkSession, landing: str, initial_raw: DataFrame, sta
     table = VersionedTable(spark, f"{state_root}/raw_stars", _with_page_rank(initial_raw))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        data = classify_responses(batch.dropDuplicates()).filter(F.col("response_class") == "data")
+        data = distinct_responses(batch).filter(F.col("response_class") == "data")
         records = flatten_pages(data).filter(F.col("login").isNotNull())
         rank = F.struct(F.col("fetched_at").alias("fetched_at"), (-F.col("page")).alias("neg_page"),
                         (-F.col("pos")).alias("neg_pos"))
