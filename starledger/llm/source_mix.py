@@ -8,6 +8,7 @@ blocks is ever shuffled or held; slots and blocks meet in a join by source and b
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starledger.llm.text_arrays import mixed
+from starledger.llm.text_arrays import SPACE, mixed
 from starledger.sources.tables import read_table
 
 # Weights are dealt to the sources in code-point order, over and over; the mix holds this many
@@ -33,6 +34,9 @@ RUN_SLOTS, TASK_SLOTS = 1 << 14, 1 << 20
 #: Documents are dealt into buckets of about this many to find their places in a source.
 BUCKET_ROWS = 20_000
 
+#: Stands between two documents that share a block.
+DOCUMENT_BREAK = "\n\n"
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -187,8 +191,10 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
 def mixed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix itself: one row per slot with ``shard``, ``slot`` and the columns of ``docs``.
 
-    The text is the block's words joined by single spaces. The other columns are those of the
-    document that the block begins with. Columns of ``docs`` named ``shard`` or ``slot`` are dropped.
+    Texts are cut where a word starts, and keep their white space: the blocks of a document put
+    together are its text. Documents that share a block have a blank line between them. The other
+    columns are those of the document that the block begins with. Columns of ``docs`` named
+    ``shard`` or ``slot`` are dropped.
     """
     mix = plan_mix(docs, id_col, text_col, **options)
     length = mix.block_words
@@ -201,10 +207,15 @@ def mixed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                start, words = batch.column(1)[i].as_py(), batch.column(2)[i].as_py().encode().split()
+                start, text = batch.column(1)[i].as_py(), batch.column(2)[i].as_py().encode()
+                in_word = ~SPACE[np.frombuffer(text, np.uint8)]
+                in_word[1:] &= ~in_word[:-1]
+                words = np.flatnonzero(in_word)
                 edges = np.arange(start // length, (start + len(words) - 1) // length + 2) * length
                 edges = np.clip(edges, start, start + len(words))
-                texts = [b" ".join(words[a:b]).decode() for a, b in zip(edges[:-1] - start, edges[1:] - start, strict=True)]
+                cuts = np.append(words, len(text))[edges - start]
+                cuts[0] = 0  # White space before the first word.
+                texts = [text[a:b].decode() for a, b in itertools.pairwise(cuts.tolist())]
                 same = pa.array(np.zeros(len(texts), np.int64))
                 part = batch.slice(i, 1)
                 yield pa.RecordBatch.from_arrays(
@@ -216,7 +227,7 @@ def mixed_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     chosen = mix.slots.select("shard", "slot", F.col("source_no").alias("_source_no"), F.col("block").alias("_block")).hint("merge").join(blocks, ["_source_no", "_block"])
     first = F.col("_parts")[0]["_doc"]
     return chosen.select("shard", "slot", *[
-        (F.array_join(F.col("_parts")["_text"], " ") if c == text_col else first[c]).alias(c) for c in columns])
+        (F.array_join(F.col("_parts")["_text"], DOCUMENT_BREAK) if c == text_col else first[c]).alias(c) for c in columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,6 +197,18 @@ def test_mix_reaches_its_targets_and_repeats_itself(spark, sf001):
     assert source_mix.deal_slots([7, 0, 30], 5).sum(axis=0).tolist() == [7, 0, 30]
 
 
+def test_mixed_blocks_keep_white_space_and_part_documents(spark):
+    gaps = [" ", "\n", "\n\n    ", "\t", " \r\n"]
+    texts = {f"s{n}": "\n  " * (n % 2) + "".join(f"{i}é{gaps[(i + n) % 5]}" for i in range(n)) for n in (1, 4, 5, 23)}
+    docs = spark.createDataFrame([(i, text, source) for i, (source, text) in enumerate(texts.items())], "doc_id long, text string, source string")
+    once = {"block_words": 4, "factor": 1.0, "most_times": 1}
+    blocks = source_mix.mixed_blocks(docs, **once).collect()
+    for source, text in texts.items():
+        assert "".join(sorted((r.text for r in blocks if r.source == source), key=lambda t: int(t.split("é")[0]))) == text
+    pair = spark.createDataFrame([(1, "def f():\n\treturn", "s"), (2, "  next\n", "s")], docs.schema)
+    assert [r.text for r in source_mix.mixed_blocks(pair, **once).collect()] == ["def f():\n\treturn\n\n  next\n"]
+
+
 def test_search_matches_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=6).round(1).tolist()) for i in range(300)] + [(100, [1.0] * 6), (7, [0.5]), (301, None), (302, [float("nan")] * 6), (400, [1.0, None])]
