@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,24 +174,24 @@ def _missing_links(members: DataFrame, components: DataFrame, sketches: DataFram
     labelled = members.join(components.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     mixed_bands = labelled.groupBy("key", "band").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count(F.lit(1)).alias("_size"))
     mixed_bands = mixed_bands.filter("_low < _high").select("key", "band", F.floor((F.col("_size") - 1) / BLOCK_ROWS + 1).cast("int").alias("_blocks"))
-    rows = labelled.join(mixed_bands, ["key", "band"]).join(sketches.select("rep", "sketch"), "rep").join(
+    rows = labelled.join(mixed_bands, ["key", "band"]).join(sketches.select("rep", "bands", "sketch"), "rep").join(
         sets.select(F.col("doc_id").alias("rep"), "shingles"), "rep")
     block = F.pmod(F.xxhash64("rep"), F.col("_blocks")).cast("int")
     rows = rows.withColumn("block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    rows = rows.select("key", "band", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "rep", "component", "sketch", "shingles")
+    rows = rows.select("key", "band", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "rep", "component", "bands", "sketch", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
         rep, component, block = (table[c].to_numpy().copy() for c in ("rep", "component", "block"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(rep), BANDS, BAND_ROWS)
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(rep), -1)
+        bands = pc.list_flatten(table["bands"]).to_numpy().reshape(len(rep), BANDS)
         band, low, high = (table[c][0].as_py() for c in ("band", "low", "high"))
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         shingles = [np.frombuffer(x.as_buffer(), _U64) for x in table["shingles"]]
         links = []
         for i in left:
             j = right[(component[right] != component[i]) & ((rep[right] > rep[i]) | (low != high))]
-            same = sketch[j] == sketch[i]
-            agreement = same.mean(axis=(1, 2))
-            agreement[same[:, :band].all(axis=2).any(axis=1)] = 0
+            agreement = (sketch[j] == sketch[i]).mean(axis=1)
+            agreement[(bands[j, :band] == bands[i, :band]).any(axis=1)] = 0
             for k in j[np.argsort(-agreement, kind="stable")][:np.count_nonzero(agreement >= LEAST_AGREEMENT)]:
                 if component[k] != component[i] and _linked(shingles[i], shingles[k], percent):
                     links.append((rep[i], rep[k]))

@@ -156,6 +156,18 @@ def test_near_duplicate_groups_match_brute_force(spark, sf001):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_pairs_are_compared_in_the_first_band_they_share(spark):
+    """The sketches' bytes agree in every band, but the documents share only band 3, and neither is its hub."""
+    texts, same = {2: "a b c d e f", 3: "a b c d e f", 1: "u v w x y z"}, [7] * near_dedup.BANDS
+    members = spark.createDataFrame([(7, 3, i, 1) for i in texts], "key long, band int, rep long, hub long")
+    apart = {i: [same[n] if n >= 3 else i * 100 + n for n in range(near_dedup.BANDS)] for i in texts}
+    sketch = bytearray(near_dedup.BANDS * near_dedup.BAND_ROWS)
+    sketches = spark.createDataFrame([(i, apart[i], sketch) for i in texts], "rep long, bands array<long>, sketch binary")
+    sets = near_dedup._shingle_table(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4)
+    none = spark.createDataFrame([], "id long, component long")
+    assert [tuple(r) for r in near_dedup._missing_links(members, none, sketches, sets, 80).collect()] == [(2, 3)]
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage, base = words(30, 7), [words(60, s) for s in range(6)]
     texts = [base[0] + passage + base[1], base[2] + passage, passage[:19] + base[3], ["la"] * 50, base[4], base[4], passage[5:27] + base[5] + passage, []]
