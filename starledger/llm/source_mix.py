@@ -9,6 +9,7 @@ blocks is ever shuffled or held; slots and blocks meet in a join by source and b
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,6 @@ from starledger.sources.tables import read_table
 WEIGHTS, FACTOR, MOST_TIMES = (5, 2, 1), 1.5, 2
 
 BLOCK_WORDS = 128
-SHARD_SLOTS = 1 << 20
 
 #: Slots that a worker lists at a time, and in one task about.
 RUN_SLOTS, TASK_SLOTS = 1 << 14, 1 << 20
@@ -84,7 +84,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return value.astype(np.int64)
 
 
-def deal_slots(slots: list[int], shard_slots: int = SHARD_SLOTS, seed: int = 0) -> np.ndarray:
+def deal_slots(slots: list[int], shard_slots: int, seed: int = 0) -> np.ndarray:
     """(shards, sources) slot counts: multinomial draws by what each source has left to give.
 
     A draw that exceeds what a source has left is drawn again among the others, so that the
@@ -110,11 +110,13 @@ class Mix:
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, weights: tuple[int, ...] = WEIGHTS,
+             block_words: int = BLOCK_WORDS, shard_slots: int | None = None, weights: tuple[int, ...] = WEIGHTS,
              factor: float = FACTOR, most_times: int = MOST_TIMES, seed: int = 0) -> Mix:
     """Place every document in its source's row of words, and deal the slots of the mix.
 
-    One row per source goes through the driver. A null source is a source of its own, the last.
+    One row per source and shard goes through the driver. A null source is a source of its own, the
+    last. By default there are as many shards as slots in each, so that a mix of any size has many
+    shards and their list stays short. The sources lie in a pseudorandom order within a shard.
     """
     spark = docs.sparkSession
     sized = docs.withColumn("_size", word_count(F.col(text_col)))
@@ -143,14 +145,15 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     blocks = [-(-size // block_words) for size in sizes]
     taken = [round(t * b / s) if s else 0 for t, b, s in zip(targets, blocks, sizes, strict=True)]
-    counts = deal_slots(taken, shard_slots, seed)
+    counts = deal_slots(taken, shard_slots or max(1, math.isqrt(sum(taken))), seed)
+    room = counts.sum(axis=1)
     before = np.cumsum(counts, axis=0) - counts
     within = np.cumsum(counts, axis=1) - counts
-    runs = [(shard, i, int(within[shard, i]), int(before[shard, i]), int(counts[shard, i]), blocks[i])
+    runs = [(shard, int(room[shard]), i, int(within[shard, i]), int(before[shard, i]), int(counts[shard, i]), blocks[i])
             for shard, i in np.argwhere(counts).tolist()]
-    plan = spark.createDataFrame(runs, "shard int, source_no int, slot bigint, nth bigint, count bigint, blocks bigint")
+    plan = spark.createDataFrame(runs, "shard int, room bigint, source_no int, slot bigint, nth bigint, count bigint, blocks bigint")
     plan = plan.withColumn("_at", F.explode(F.expr(f"sequence(0L, count - 1, {RUN_SLOTS}L)"))).select(
-        "shard", "source_no", (F.col("slot") + F.col("_at")).alias("slot"), (F.col("nth") + F.col("_at")).alias("nth"),
+        "shard", "room", "source_no", (F.col("slot") + F.col("_at")).alias("slot"), (F.col("nth") + F.col("_at")).alias("nth"),
         F.least(F.lit(RUN_SLOTS), F.col("count") - F.col("_at")).alias("count"), "blocks")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +161,11 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
             for run in batch.to_pylist():
                 nth = run["nth"] + np.arange(run["count"])
                 size = np.full(len(nth), run["blocks"])
+                room, order = np.full(len(nth), run["room"]), np.full(len(nth), run["shard"] + seed * 7_919, np.uint64)
+                slot = permuted(run["slot"] + np.arange(len(nth)), room, order)
                 key = (run["source_no"] * 1_000_003 + nth // size + seed * 7_919).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(nth), run["shard"], np.int32)), pa.array(run["slot"] + np.arange(len(nth))),
+                    [pa.array(np.full(len(nth), run["shard"], np.int32)), pa.array(slot),
                      pa.array(np.full(len(nth), run["source_no"], np.int32)), pa.array(permuted(nth % size, size, key))],
                     ["shard", "slot", "source_no", "block"])
 

@@ -221,6 +221,16 @@ def test_mixed_blocks_keep_white_space_and_part_documents(spark):
     assert [r.text for r in source_mix.mixed_blocks(pair, **once).collect()] == ["def f():\n\treturn\n\n  next\n"]
 
 
+def test_small_mixes_have_many_shards_with_their_sources_mixed(spark):
+    docs = spark.createDataFrame([(i, "word " * 300, f"s{i}") for i in range(2)], "doc_id long, text string, source string")
+    shards = collections.defaultdict(dict)
+    for r in source_mix.plan_mix(docs, block_words=1).slots.collect():
+        shards[r.shard][r.slot] = r.source_no
+    assert len(shards) == 30 and all(sorted(s) == list(range(len(s))) for s in shards.values())
+    assert len({sum(s.values()) for s in shards.values()}) > 3
+    assert sum([s[i] for i in sorted(s)] != sorted(s.values()) for s in shards.values()) > 20
+
+
 def test_search_matches_all_products(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=6).round(1).tolist()) for i in range(300)] + [(100, [1.0] * 6), (7, [0.5]), (301, None), (302, [float("nan")] * 6), (400, [1.0, None])]
