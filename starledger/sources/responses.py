@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starledger.functions import utc_date
 from starledger.operators.pages import RESPONSE_SCHEMA, truncate_at_terminal_page
+from starledger.sources.tables import append_table
 
 
 def data_elements_as_json_lines(pages: DataFrame) -> DataFrame:
@@ -43,8 +49,6 @@ def classify_body(body: str | None, rate_remaining: int | None) -> str:
 
 def _walk_classifier():
     """The classifier as a closure, so executors receive it by value with the walk."""
-    import json
-
     def classify(body, rate_remaining):
         try:
             value = json.loads(body) if body is not None else None
@@ -89,40 +93,52 @@ def http_fetch(base_url: str, token: str | None = None, timeout: float = 30.0):
     return fetch
 
 
-def paged_fetch(repos: DataFrame, fetch, per_page: int = 100, crawl_base: int = 0) -> DataFrame:
-    """Walk each repository's paged listing on the executors and land every response.
+def paged_fetch(repos: DataFrame, fetch, landing: str, per_page: int = 100,
+                started_at: dt.datetime | None = None) -> DataFrame:
+    """Walk each repository's paged listing on the executors, land every response, and read the landing.
 
-    ``repos`` has ``repo_name`` (and optionally ``crawl_id``); ``fetch(repo_name, page,
-    per_page)`` returns (body, rate_remaining, rate_reset). A walk takes pages 1, 2, ...
-    until a terminal response (empty, page cap, error, malformed) or a rate limit, which is
-    landed too so that the refetch schedule can resume it. Repositories are spread over
-    tasks by hash, so walks run in parallel; landed rows follow ``RESPONSE_SCHEMA``.
-    """
-    import datetime as dt
-    import zlib
+    ``fetch(repo_name, page, per_page)`` returns (body, rate_remaining, rate_reset). A walk takes
+    pages 1, 2, ... until a terminal response (empty, page cap, error, malformed) or a rate limit,
+    which is landed too. Responses are added to those already under ``landing``.
 
-    import pandas as pd
+    ``repos`` has ``repo_name`` and optionally:
 
-    cols = [f.name for f in RESPONSE_SCHEMA.fields]
-    classify = _walk_classifier()
-    has_crawl = "crawl_id" in repos.columns
-    source = repos.select("repo_name", *(["crawl_id"] if has_crawl else [])).distinct()
-    n = max(1, source.sparkSession.sparkContext.defaultParallelism)
-    source = source.repartition(n, "repo_name")
+    - ``crawl_id``: the walk's id; by default one made from the name and ``started_at`` (now).
+    - ``since``: a cursor. The walk ends after the first page with a star from before its UTC date.
+    - ``first_page``: where to resume a walk that a rate limit ended, as its second attempt.
+    """
+    spark = repos.sparkSession
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
+    fresh_id = F.shiftrightunsigned(F.xxhash64("repo_name", F.lit(started_at.isoformat())), 1)
+    optional = {"crawl_id": fresh_id, "since": F.lit(None).cast("timestamp"), "first_page": F.lit(None).cast("int")}
+    walks = repos.select("repo_name", *[
+        (F.coalesce(F.col(c), default) if c in repos.columns else default).alias(c) for c, default in optional.items()])
+    walks = walks.withColumn("since", utc_date("since").cast("string")).distinct()
+    classify, fields = _walk_classifier(), RESPONSE_SCHEMA.fieldNames()
+
+    def oldest_date(body: str) -> str:
+        dates = []
+        for record in json.loads(body):
+            try:
+                at = dt.datetime.fromisoformat(record["starred_at"])
+                dates.append((at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).astimezone(dt.timezone.utc).date().isoformat())
+            except (KeyError, TypeError, ValueError, OverflowError):
+                continue  # A record without a readable time does not end the walk.
+        return min(dates, default="9999")
 
     def walk(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                crawl_id = int(row.crawl_id) if has_crawl else crawl_base + zlib.crc32(row.repo_name.encode())
-                page = 1
+        for batch in batches:
+            for repo_name, crawl_id, since, first_page in batch.itertuples(index=False):
+                resumed = first_page == first_page and first_page is not None
+                page, attempt = (int(first_page), 2) if resumed else (1, 1)
                 while True:
-                    body, remaining, reset = fetch(row.repo_name, page, per_page)
-                    out.append((crawl_id, row.repo_name, page, 1, dt.datetime.now(dt.timezone.utc),
-                                remaining, reset, body))
-                    if classify(body, remaining) != "data":
+                    body, remaining, reset = fetch(repo_name, page, per_page)
+                    now = dt.datetime.now(dt.timezone.utc)
+                    yield pd.DataFrame([(int(crawl_id), repo_name, page, attempt, now, remaining, reset, body)], columns=fields)
+                    if classify(body, remaining) != "data" or since and oldest_date(body) < since:
                         break
-                    page += 1
-            yield pd.DataFrame(out, columns=cols)
+                    page, attempt = page + 1, 1
 
-    return source.mapInPandas(walk, RESPONSE_SCHEMA)
+    tasks = max(1, spark.sparkContext.defaultParallelism)
+    append_table(walks.repartition(tasks, "repo_name").mapInPandas(walk, RESPONSE_SCHEMA), landing)
+    return read_landed_responses(spark, landing)
