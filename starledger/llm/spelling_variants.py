@@ -1,7 +1,7 @@
 """Spelling variants: words that one inserted, deleted or replaced letter turns into each other.
 
 The beginnings of all words are the nodes of a trie, their endings those of a trie of the reversed
-words. Each node gets a number. A word with a gap at some letter is then a pair of numbers,
+words. Each node gets a number: near the root its own letters make one, below that a table does. A word with a gap at some letter is then a pair of numbers,
 the node before the gap and the node after it. Two words share such a pair exactly if they differ
 in that letter only; a word with a gap shares one with a whole word, cut at the same place, exactly
 if that letter is the one it has more. So an equality join on pairs of integers finds all
@@ -23,7 +23,10 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 
 MIN_LETTERS, MIN_COUNT, FORM_RATIO = 7, 2, 10
 
-#: Beginnings and endings longer than this are told apart by their SHA-256 digest.
+#: Beginnings and endings of so many bytes or fewer are numbered by their bytes.
+SHORT_PIECE = 7
+
+#: Those longer than this are told apart by their SHA-256 digest.
 LONG_PIECE = 48
 
 
@@ -35,9 +38,12 @@ def document_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return words.select("id", F.translate("run", string.ascii_uppercase, string.ascii_lowercase).alias("word"))
 
 
-def _piece(word: Column, start: Column, size: Column) -> Column:
-    text = F.substring(word, start, size)
-    return F.when(size > LONG_PIECE, F.sha2(text, 256)).otherwise(text)
+def _beginning(at: Column) -> Column:
+    return F.substring("word", F.lit(1), at)
+
+
+def _ending(at: Column) -> Column:
+    return F.substring("word", at + 1, F.char_length("word"))
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
@@ -49,28 +55,31 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
     The words that share a pair have at most one letter each in the same gap, so a group is
     never larger than the alphabet.
     """
-    size, at = F.char_length("word"), F.col("at")
-    cuts = words.select("word", "n", F.explode(F.sequence(F.lit(0), size)).alias("at"))
-    both_sides = F.explode(F.array(
-        F.struct(F.lit(False).alias("ending"), _piece(F.col("word"), F.lit(1), at).alias("piece")),
-        F.struct(F.lit(True).alias("ending"), _piece(F.col("word"), at + 1, size - at).alias("piece"))))
-    pieces = cuts.select("word", "n", "at", both_sides.alias("side")).select("word", "n", "at", "side.*")
+    at, places = F.col("at"), F.explode(F.sequence(F.lit(0), F.char_length("word"))).alias("at")
+    both_sides = F.explode(F.array(F.struct(F.lit(False).alias("ending"), _beginning(at).alias("piece")),
+                                   F.struct(F.lit(True).alias("ending"), _ending(at).alias("piece"))))
+    pieces = words.select("word", places).select("word", "at", both_sides.alias("side")).select("word", "at", "side.*")
+    pieces = pieces.filter(F.octet_length("piece") > SHORT_PIECE).withColumn(
+        "piece", F.when(F.char_length("piece") > LONG_PIECE, F.sha2("piece", 256)).otherwise(F.col("piece")))
     # A node that lies on one word's path only leads to no other word.
     shared = pieces.groupBy("ending", "piece").agg(F.count(F.lit(1)).alias("paths")).filter("paths > 1")
-    nodes = write_table(shared.select("ending", "piece", F.monotonically_increasing_id().alias("node")), f"{folder}/nodes")
-    numbered = pieces.join(nodes, ["ending", "piece"]).groupBy("word", "n").agg(
+    nodes = write_table(shared.select("ending", "piece", (-1 - F.monotonically_increasing_id()).alias("node")), f"{folder}/nodes")
+    numbered = pieces.join(nodes, ["ending", "piece"]).groupBy("word").agg(
         F.map_from_entries(F.collect_list(F.when(~F.col("ending"), F.struct("at", "node")))).alias("before"),
         F.map_from_entries(F.collect_list(F.when(F.col("ending"), F.struct("at", "node")))).alias("after"))
 
+    def node(side: str, piece: Column, place: Column) -> Column:
+        own = F.conv(F.concat(F.lit("1"), F.hex(piece.cast("binary"))), 16, 10).cast("bigint")  # the 1 keeps zero bytes apart
+        return F.when(F.octet_length(piece) <= SHORT_PIECE, own).otherwise(F.try_element_at(side, place))
+
     # A letter within a run of equal ones can be left out at any of them; the first stands for all.
     first_of_run = (at == 0) | (F.substring("word", at + 1, F.lit(1)) != F.substring("word", at, F.lit(1)))
-    node = lambda side, place: F.try_element_at(side, place)
-    pairs = numbered.select("word", "n", "before", "after", F.explode(F.sequence(F.lit(0), size)).alias("at")).select(
-        "word", "n", F.explode(F.array(
-            F.struct(node(F.col("before"), at).alias("left"), node(F.col("after"), at + 1).alias("right"), F.lit(True).alias("gap"),
-                     first_of_run.alias("first")),
-            F.struct(node(F.col("before"), at).alias("left"), node(F.col("after"), at).alias("right"), F.lit(False).alias("gap"),
-                     F.lit(False).alias("first")))).alias("pair")).select("word", "n", "pair.*").filter("left is not null and right is not null")
+    without_letter = F.when(at < F.char_length("word"), node("after", _ending(at + 1), at + 1))
+    pairs = words.join(numbered, "word", "left").select("word", "n", "before", "after", places).select(
+        "word", "n", node("before", _beginning(at), at).alias("left"), F.explode(F.array(
+            F.struct(without_letter.alias("right"), F.lit(True).alias("gap"), first_of_run.alias("first")),
+            F.struct(node("after", _ending(at), at).alias("right"), F.lit(False).alias("gap"), F.lit(False).alias("first")))).alias("pair"))
+    pairs = pairs.select("word", "n", "left", "pair.*").filter("left is not null and right is not null")
 
     entry = F.struct((-F.col("n")).alias("rank"), "word", "gap", "first")
     groups = pairs.groupBy("left", "right").agg(F.array_sort(F.collect_list(entry)).alias("all")).filter(F.size("all") > 1)
