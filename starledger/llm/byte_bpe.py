@@ -8,7 +8,6 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Encoded words that a worker remembers before it starts afresh; it bounds memory only.
-REMEMBERED_WORDS = 300_000
+#: Encoded words that a worker remembers before it drops those not in use; it bounds memory only.
+REMEMBERED_WORDS = 500_000
+
+#: Characters of text whose new words are encoded together.
+GROUP_CHARS = 8 << 20
 
 _NO_RANK = 1 << 60
 
@@ -65,76 +67,87 @@ class MergeReplay:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self._singles = [bytes([b]) for b in range(256)]
-        self._first = np.array([ranks.get(bytes(pair), _NO_RANK) for pair in product(range(256), repeat=2)])
-
-    def _index(self, data: np.ndarray, ends: np.ndarray) -> dict[int, list[int]]:
-        """For the rank of each mergeable pair of bytes, the positions where it occurs."""
-        ranks = self._first[data[:-1].astype(np.int64) * 256 + data[1:]]
-        ranks[ends[:-1] - 1] = _NO_RANK
-        at = np.flatnonzero(ranks != _NO_RANK)
-        at = at[np.argsort(ranks[at], kind="stable")]
-        found, firsts = np.unique(ranks[at], return_index=True)
-        return dict(zip(found.tolist(), (x.tolist() for x in np.split(at, firsts[1:])), strict=False)) if len(found) else {}
+        self._singles = np.array([ranks[bytes([b])] for b in range(256)])
+        joins = {(ranks[token[:i]] << 32) + ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self._pairs = np.array([*sorted(joins), 1 << 62])
+        self._joined = np.array([*map(joins.get, self._pairs[:-1].tolist()), _NO_RANK])
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the tokens that pairs of neighbours merge into."""
+        pair = (left << 32) + right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._joined[at], _NO_RANK)
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each non-empty piece as little-endian unsigned 32-bit integers.
 
         The pieces lie end to end in one array of tokens, each linked to its neighbours in the
-        piece. An inverted index holds the positions of every mergeable pair under its rank.
-        Ranks are taken in ascending order; a merge touches its two neighbours only and files
-        the new pairs under their own ranks. Should a merge create a pair that ranks before
-        the current one, the order within the piece decides, and that piece is encoded alone.
+        piece. An inverted index holds the places of every mergeable pair under its rank.
+        Ranks are taken in ascending order, each at all its places at once; a merge touches its two
+        neighbours only and files the new pairs under their own ranks. Should a merge create a pair that
+        ranks before the current one, the order within the piece decides, and that piece is encoded alone.
         """
         if not pieces:
             return []
         data = np.frombuffer(b"".join(pieces), np.uint8)
-        ends = np.cumsum([len(p) for p in pieces])
+        n, ends = len(data), np.cumsum([len(p) for p in pieces])
         starts = np.concatenate([[0], ends[:-1]])
-        links = np.arange(1, len(data) + 1)
-        links[ends - 1] = -1
-        after = links.tolist()
-        links = np.arange(-1, len(data) - 1)
-        links[starts] = -1
-        before = links.tolist()
-        token: list[bytes | None] = list(map(self._singles.__getitem__, data.tolist()))
-        rank_of, index = self.ranks.get, self._index(data, ends)
-        order = list(index)
-        heapq.heapify(order)
-        alone = set()
+        # Place n stands for no neighbour; its token is in no pair.
+        token = np.append(self._singles[data], 1 << 29)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[starts] = n
+        rank_at = np.append(self._rank(token[:n], token[after[:n]]), _NO_RANK)
+        index: dict[int, list[np.ndarray]] = {}
+        order: list[int] = []
+
+        def file(places: np.ndarray, ranks: np.ndarray) -> None:
+            by = np.argsort(ranks, kind="stable")
+            places, ranks = places[by], ranks[by]
+            edges = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            edges = [0, *edges.tolist(), len(ranks)]
+            for rank, a, b in zip(ranks[edges[:-1]].tolist(), edges, edges[1:], strict=False):
+                if rank in index:
+                    index[rank].append(places[a:b])
+                else:
+                    index[rank] = [places[a:b]]
+                    heapq.heappush(order, rank)
+
+        if len(first := np.flatnonzero(rank_at < _NO_RANK)):
+            file(first, rank_at[first])
+        alone: set[int] = set()
         while order:
             rank = heapq.heappop(order)
-            positions = index.pop(rank)
-            positions.sort()
-            for i in positions:
-                a, j = token[i], after[i]
-                if a is None or j < 0:
-                    continue
-                merged = a + token[j]
-                if rank_of(merged) != rank:
-                    continue
-                token[i], token[j] = merged, None
-                h, k = before[i], after[j]
-                after[i] = k
-                created = []
-                if k >= 0:
-                    before[k] = i
-                    if (new := rank_of(merged + token[k])) is not None:
-                        created.append((new, i))
-                if h >= 0 and (new := rank_of(token[h] + merged)) is not None:
-                    created.append((new, h))
-                for new, at in created:
-                    if new < rank:
-                        alone.add(int(np.searchsorted(ends, i, side="right")))
-                    elif new in index:
-                        index[new].append(at)
-                    else:
-                        index[new] = [at]
-                        heapq.heappush(order, new)
-        ids = np.array([self.ranks[t] for t in token if t is not None], "<u4").tobytes()
-        counts = np.add.reduceat(np.fromiter((t is not None for t in token), np.int64, len(token)), starts)
-        stops = 4 * np.cumsum(counts)
-        encoded = [ids[a:b] for a, b in zip((stops - 4 * counts).tolist(), stops.tolist(), strict=True)]
+            found = index.pop(rank)
+            at = np.concatenate(found) if len(found) > 1 else found[0]
+            at = np.sort(at[rank_at[at] == rank])
+            if not len(at):
+                continue
+            if len(at) > 1:
+                at = at[np.append(True, at[1:] != at[:-1])]
+                # Of pairs that overlap in a row, the first, third, ... are merged.
+                linked = np.append(False, after[at[:-1]] == at[1:])
+                if linked.any():
+                    places = np.arange(len(at))
+                    at = at[(places - np.maximum.accumulate(np.where(linked, 0, places))) % 2 == 0]
+            gone = after[at]
+            beyond = after[gone]
+            passing = self._rank(np.full(len(at), rank), token[beyond])  # before what follows is merged, too
+            token[at], after[at], before[beyond] = rank, beyond, at
+            token[gone], rank_at[gone] = -1, _NO_RANK
+            left = before[at]
+            touched = np.concatenate([at, left[left < n]])
+            new = rank_at[touched] = self._rank(token[touched], token[after[touched]])
+            early = np.concatenate([at[passing < rank], touched[new < rank]])
+            if len(early):
+                alone.update(np.searchsorted(ends, early, side="right").tolist())
+            later = (new < _NO_RANK) & (new > rank)
+            if later.any():
+                file(touched[later], new[later])
+        left = token[:n] >= 0
+        ids = token[:n][left].astype("<u4").tobytes()
+        stops = 4 * np.cumsum(np.add.reduceat(left, starts, dtype=np.int64))
+        encoded = [ids[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)]
         for k in alone:
             encoded[k] = np.array(_merge_alone(pieces[k], self.ranks), "<u4").tobytes()
         return encoded
@@ -150,14 +163,20 @@ class ByteBpe:
         self._words: dict[str, bytes] = {}
         self._token = {rank: token for token, rank in ranks.items()}
 
+    def _pieces(self, text: str) -> list[bytes]:
+        # A space and Latin letters are one piece by the pattern.
+        if text[:1] == " " and text[1:].isalpha() and max(text) < "\u0250":
+            return [text.encode()]
+        return [piece.encode() for piece in self._pattern.findall(text)]
+
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, piece by piece."""
-        split = [[piece.encode() for piece in self._pattern.findall(text)] for text in texts]
+        split = list(map(self._pieces, texts))
         distinct = {piece for pieces in split for piece in pieces}
         ids = {piece: np.array([rank], "<u4").tobytes() for piece in distinct if (rank := self._ranks.get(piece)) is not None}
         rest = [piece for piece in distinct if piece not in ids]
         ids.update(zip(rest, self._replay.encode(rest), strict=True))
-        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
+        return [ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null counts as empty.
@@ -167,17 +186,22 @@ class ByteBpe:
         longer runs of white space; a text with such runs is split as a whole.
         """
         texts = [text or "" for text in texts]
-        words = [None if _LONG_GAP.search(text) else text.split(" ") for text in texts]
-        met = set().union(*(parts[1:] for parts in words if parts))
+        whole = [bool(_LONG_GAP.search(text)) for text in texts]
+        met: set[str] = set()
+        for text, is_whole in zip(texts, whole, strict=True):
+            if not is_whole:
+                met.update(text.split(" ")[1:])
         new = list(met.difference(self._words))
         if len(self._words) + len(new) > REMEMBERED_WORDS:
-            self._words, new = {}, list(met)
-        whole = [text if parts is None else parts[0] for text, parts in zip(texts, words, strict=True)]
-        encoded = self._encode_new([" " + word for word in new] + whole)
+            # Words that are in use stay, and with them the common ones.
+            self._words = {word: self._words[word] for word in met if word in self._words}
+        del met
+        first = [text if is_whole else text.split(" ", 1)[0] for text, is_whole in zip(texts, whole, strict=True)]
+        encoded = self._encode_new([" " + word for word in new] + first)
         self._words.update(zip(new, encoded, strict=False))
         look_up = self._words.__getitem__
-        return [first + b"".join(map(look_up, parts[1:])) if parts else first
-                for first, parts in zip(encoded[len(new):], words, strict=True)]
+        return [ids if is_whole else ids + b"".join(map(look_up, text.split(" ")[1:]))
+                for ids, text, is_whole in zip(encoded[len(new):], texts, whole, strict=True)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -187,8 +211,8 @@ class ByteBpe:
 _ENCODERS: dict[str, ByteBpe] = {}
 
 
-def _text_groups(column: pa.Array, most: int = 1 << 20) -> Iterator[list[str | None]]:
-    """The texts in lists of about a megabyte."""
+def _text_groups(column: pa.Array, most: int = GROUP_CHARS) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``most`` characters."""
     group, size = [], 0
     for value in column:
         group.append(text := value.as_py())
