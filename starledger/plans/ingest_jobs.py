@@ -297,19 +297,23 @@ def _greatest(maxima: dict):
     return max(known) if known else None
 
 
-def _merge_load(spark: SparkSession, table_path: str, records: DataFrame, load_id: int,
-                step_dir: str) -> DataFrame:
-    """Stage the months that load ``load_id`` touches, merged with its winning records."""
+def merge_by_month(spark: SparkSession, table_path: str, winners: DataFrame, step_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    """Stage the months that ``winners`` touch, merged with them: (the batch, the merged months or None without a batch).
+
+    ``winners`` has one row per key. In the batch, ``stored`` tells whether the table held the key.
+    """
     stored = spark.read.parquet(table_path)
-    winners = incremental.records_as_raw(
-        incremental.dedupe_records(records.filter(F.col("load_id") == F.lit(load_id))))
     homes = stored.select(*RAW_KEY, HOME).join(winners.select(*RAW_KEY), list(RAW_KEY), "left_semi")
-    homed = winners.join(homes, list(RAW_KEY), "left").withColumn(HOME, F.coalesce(F.col(HOME), star_month()))
-    batch = write_table(homed.select(*RAW_COLUMNS, HOME), f"{step_dir}/batch")
+    homes = homes.groupBy(*RAW_KEY).agg(F.min(HOME).alias(HOME), F.lit(True).alias("stored"))
+    homed = winners.join(homes, list(RAW_KEY), "left").select(
+        *RAW_COLUMNS, F.coalesce(F.col(HOME), star_month()).alias(HOME), F.coalesce("stored", F.lit(False)).alias("stored"))
+    batch = write_table(homed, f"{step_dir}/batch")
     touched = {r[0] for r in batch.select(HOME).distinct().collect()}
+    if not touched:
+        return batch, None
     kept = stored.filter(_in_months(touched)).join(batch.select(*RAW_KEY), list(RAW_KEY), "left_anti")
-    return write_table(kept.select(*RAW_COLUMNS, HOME).unionByName(batch), f"{step_dir}/merged",
-                       partition_by=[HOME])
+    return batch, write_table(kept.select(*RAW_COLUMNS, HOME).unionByName(batch.drop("stored")), f"{step_dir}/merged",
+                              partition_by=[HOME])
 
 
 def replay_loads(spark: SparkSession, raw: DataFrame, records: DataFrame, run_dir: str) -> DataFrame:
@@ -354,7 +358,9 @@ def replay_loads(spark: SparkSession, raw: DataFrame, records: DataFrame, run_di
                 # may not be, so swap them in again instead of merging anew.
                 merged = spark.read.parquet(merged_path)
             else:
-                merged = _merge_load(spark, table_path, records, load_id, step_dir)
+                winners = incremental.records_as_raw(
+                    incremental.dedupe_records(records.filter(F.col("load_id") == F.lit(load_id))))
+                _, merged = merge_by_month(spark, table_path, winners, step_dir)
             maxima.update(_month_maxima(merged))
             overwrite_partitions(merged, table_path, HOME)
             cursor = _greatest(maxima)
