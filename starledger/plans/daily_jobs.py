@@ -20,7 +20,7 @@ from starledger.operators.pages import star_records_from_pages
 from starledger.plans.common import DEFAULT_AS_OF, DEFAULT_RUN_AT, star_pages
 from starledger.plans.ingest_jobs import ingest_pages, page_record_winners
 from starledger.session import new_run_dir
-from starledger.sources.tables import read_table_or_none, write_table
+from starledger.sources.tables import is_written, read_table, read_table_or_none, write_table
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def gated_build_steps(spark: SparkSession, raw: DataFrame, out_dir: str, as_of:
 
 def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and test the three layers from the raw table, stopping at the first failing test."""
-    raw = read_table_or_none(spark, folder, "raw_stars")
+    raw = read_table(spark, folder, "raw_stars")
     run = new_run_dir(spark, "gated_build")
     return _steps_frame(spark, gated_build_steps(spark, raw, run, DEFAULT_AS_OF))
 
@@ -103,10 +103,29 @@ def run_daily(spark: SparkSession, pages_df: DataFrame, raw: DataFrame | None, o
     return _steps_frame(spark, rows)
 
 
-def daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest landed responses, check freshness, then build and test the layers."""
-    return run_daily(spark, star_pages(spark, folder), read_table_or_none(spark, folder, "raw_stars"),
-                     new_run_dir(spark, "daily_run"), DEFAULT_RUN_AT)
+def run_on_state(spark: SparkSession, pages_df: DataFrame, raw: DataFrame | None, state_dir: str, run_at: dt.datetime) -> DataFrame:
+    """``run_daily`` on the raw table that the last run in ``state_dir`` left; ``raw`` is where the first one starts.
+
+    Each run has a folder of its own, which counts once its steps are written. A run that was stopped is
+    done again from the same table.
+    """
+    number = 0
+    while is_written(spark, f"{state_dir}/run_{number}/steps"):
+        # A run that loaded nothing leaves the table as it was.
+        if is_written(spark, loaded := f"{state_dir}/run_{number}/raw_stars"):
+            raw = spark.read.parquet(loaded)
+        number += 1
+    out_dir = f"{state_dir}/run_{number}"
+    return write_table(run_daily(spark, pages_df, raw, out_dir, run_at).coalesce(1), f"{out_dir}/steps")
+
+
+def daily_run(spark: SparkSession, folder: str, state_dir: str | None = None, run_at: dt.datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Ingest landed responses, check freshness, then build and test the layers.
+
+    Name a ``state_dir`` to go on from the last run; by default the job starts afresh in a new folder.
+    """
+    return run_on_state(spark, star_pages(spark, folder), read_table_or_none(spark, folder, "raw_stars"),
+                        state_dir or new_run_dir(spark, "daily_run"), run_at)
 
 
 def rebuild_raw(pages_df: DataFrame, run_at: dt.datetime) -> DataFrame:

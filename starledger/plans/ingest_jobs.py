@@ -372,10 +372,13 @@ def replay_loads(spark: SparkSession, raw: DataFrame, records: DataFrame, run_di
     return spark.read.schema(REPORT_SCHEMA).parquet(*reports)
 
 
-def replay_record_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the daily record loads one after another onto the raw table, reporting each step."""
+def replay_record_loads(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Apply the daily record loads one after another onto the raw table, reporting each step.
+
+    Name the ``run_dir`` of a replay that was stopped to go on with it.
+    """
     return replay_loads(spark, raw_stars(spark, folder), star_records(spark, folder),
-                        new_run_dir(spark, "replay_record_loads"))
+                        run_dir or new_run_dir(spark, "replay_record_loads"))
 
 
 def ingest_batch_sql(per_repo: bool) -> str:

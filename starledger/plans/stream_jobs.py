@@ -69,25 +69,25 @@ def _table_files(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream landed responses into the raw table, restartable from its checkpoint."""
-    run = new_run_dir(spark, "stream_ingest")
+    run = run_dir or new_run_dir(spark, "stream_ingest")
     return jobs.stream_ingest(spark, _table_files(folder, "star_pages"), raw_stars(spark, folder), f"{run}/state", f"{run}/checkpoint")
 
 
-def stream_user_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_rollup(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream extracted records into raw and keep the enriched layer and rollup current."""
-    run = new_run_dir(spark, "stream_user_rollup")
+    run = run_dir or new_run_dir(spark, "stream_user_rollup")
     return jobs.stream_user_rollup(spark, _table_files(folder, "star_records"), raw_stars(spark, folder), f"{run}/state", f"{run}/checkpoint")
 
 
-def stream_dedupe_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedupe_records(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Distinct stars of the record stream."""
-    run = new_run_dir(spark, "stream_dedupe_records")
+    run = run_dir or new_run_dir(spark, "stream_dedupe_records")
     return jobs.stream_dedupe_records(spark, _table_files(folder, "star_records"), f"{run}/state", f"{run}/checkpoint")
 
 
-def stream_repo_hourly_stars(spark: SparkSession, folder: str) -> DataFrame:
+def stream_repo_hourly_stars(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Hourly distinct stars and stargazers per repository from the record stream."""
-    run = new_run_dir(spark, "stream_repo_hourly_stars")
+    run = run_dir or new_run_dir(spark, "stream_repo_hourly_stars")
     return jobs.stream_repo_hourly_stars(spark, _table_files(folder, "star_records"), f"{run}/state", f"{run}/checkpoint")

@@ -20,7 +20,7 @@ from starledger.operators import layers
 from starledger.operators.incremental import RAW_COLUMNS, RAW_KEY, record_order
 from starledger.operators.keyed import latest_per_key
 from starledger.operators.pages import RESPONSE_SCHEMA, distinct_responses, flatten_pages
-from starledger.streaming.state import VersionedTable
+from starledger.streaming.state import KeyedTable, VersionedTable
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -87,7 +87,7 @@ def stream_ingest(spark: SparkSession, landing: str, initial_raw: DataFrame, sta
     per key the record of the latest response, then the smallest page and position, wins,
     with ``loaded_at`` its response time. Restarts resume from the checkpoint.
     """
-    table = VersionedTable(spark, f"{state_root}/raw_stars", _with_page_rank(initial_raw))
+    table = KeyedTable(spark, f"{state_root}/raw_stars", _with_page_rank(initial_raw), RAW_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         data = distinct_responses(batch).filter(F.col("response_class") == "data")
@@ -97,12 +97,11 @@ def stream_ingest(spark: SparkSession, landing: str, initial_raw: DataFrame, sta
         incoming = records.select(
             "login", "user_id", "user_type", "repo_name", "starred_at",
             F.col("fetched_at").alias("loaded_at"), rank.alias("_rank"))
-        state = table.read_before(batch_id)
-        table.write(batch_id, merge_touched(state, incoming, RAW_KEY, [F.col("_rank")]))
+        table.update(batch_id, incoming, lambda state, new: merge_touched(state, new, RAW_KEY, [F.col("_rank")]))
 
     run_stream(read_stream(spark, landing, RESPONSE_SCHEMA, file_glob, max_files_per_trigger),
                handle, checkpoint, "stream_ingest")
-    return table.read_latest().select(*RAW_COLUMNS)
+    return table.read().select(*RAW_COLUMNS)
 
 
 # Stream rollup -------------------------------------------------------------------------
@@ -192,15 +191,32 @@ def stream_dedupe_records(spark: SparkSession, records_path: str, state_root: st
     ``+00:00`` forms match); first arrival is the smallest load, then greatest id, then a
     known type. Unparsable times are dropped.
     """
-    stars = VersionedTable(spark, f"{state_root}/stars", _empty_stars(spark))
+    stars = KeyedTable(spark, f"{state_root}/stars", _empty_stars(spark), STAR_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = stars.read_before(batch_id)
-        stars.write(batch_id, merge_touched(prev, _distinct_star_rows(batch), STAR_KEY, [F.col("_rank")]))
+        stars.update(batch_id, _distinct_star_rows(batch), lambda state, new: merge_touched(state, new, STAR_KEY, [F.col("_rank")]))
 
     run_stream(read_stream(spark, records_path, RECORD_SCHEMA, file_glob, max_files_per_trigger),
                handle, checkpoint, "stream_dedupe_records")
-    return stars.read_latest().select(*_STAR_COLUMNS)
+    return stars.read().select(*_STAR_COLUMNS)
+
+
+def stream_record_history(spark: SparkSession, records_path: str, history_path: str, checkpoint: str,
+                          delay: str = "3 days", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append extracted records to a raw history as they arrive, each star of a login once within ``delay``.
+
+    A daily load brings the previous day's records again; these copies are dropped by Spark's own state, which forgets a
+    star once ``delay`` has passed since its extraction. A copy that comes later is appended again, and a record that
+    was extracted more than ``delay`` before the newest one seen by earlier batches is dropped as too late. ``dedupe_history`` keeps one row per
+    account and repository downstream, so repeats that stay are harmless.
+    """
+    records = read_stream(spark, records_path, RECORD_SCHEMA, None, max_files_per_trigger).select(
+        "login", "user_id", "user_type", "repo_name", iso_instant("starred_at").alias("starred_at"), F.col("extracted_at").alias("loaded_at"))
+    once = records.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(list(STAR_KEY))
+    query = once.writeStream.queryName("stream_record_history").format("parquet").option("path", history_path).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return spark.read.schema(once.schema).parquet(history_path)
 
 
 def hour_bucket(ts) -> Column:

@@ -8,7 +8,10 @@ folders in a shared location, listed through the Hadoop file system of the sessi
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.sources.tables import write_table
 
@@ -56,3 +59,42 @@ class VersionedTable:
 
     def write(self, version: int, df: DataFrame) -> DataFrame:
         return write_table(df, self._path(version))
+
+
+class KeyedTable:
+    """A table split by a hash of its key, of which a version holds only the parts that its batch touches.
+
+    A part's newest committed version counts; a part without one still has its rows of ``initial``. A batch
+    that is replayed after a failure finds the parts as they were before it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, keys: Sequence[str], parts: int = 64):
+        self.initial = initial
+        self._versions = VersionedTable(spark, root)
+        self._part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+        self._parts = range(parts)
+
+    def _newest(self, before: int | None) -> dict[int, str]:
+        """Path of each part's newest version."""
+        newest = {}
+        for version in self._versions.committed_versions():
+            if before is None or version < before:
+                fs, path = _fs(self._versions.spark, self._versions._path(version))
+                names = [status.getPath().getName() for status in fs.listStatus(path)]
+                newest.update({int(n.removeprefix("part=")): f"{self._versions._path(version)}/{n}" for n in names if n.startswith("part=")})
+        return newest
+
+    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of ``parts`` (all by default) as left by the batches before ``before``."""
+        wanted, newest = self._parts if parts is None else parts, self._newest(before)
+        rows = self.initial.filter(self._part.isin([p for p in wanted if p not in newest]))
+        if paths := [newest[p] for p in wanted if p in newest]:
+            rows = rows.unionByName(self._versions.spark.read.schema(self.initial.schema).parquet(*paths))
+        return rows
+
+    def update(self, version: int, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Write version ``version``: ``merge(stored rows, batch)`` for the parts that ``batch`` has keys in."""
+        touched = [r[0] for r in batch.select(self._part).distinct().collect()]
+        if touched:
+            merged = merge(self.read(version, touched), batch).withColumn("part", self._part)
+            write_table(merged.repartition("part"), self._versions._path(version), partition_by=["part"])
