@@ -12,7 +12,7 @@ from starledger.plans.common import raw_stars
 from starledger.session import new_run_dir
 from starledger.streaming import jobs
 
-_PARSED = r"""CASE WHEN regexp_matches(starred_at,
+PARSED_INSTANT_SQL = r"""CASE WHEN regexp_matches(starred_at,
   '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$')
   THEN TRY_CAST(starred_at AS TIMESTAMPTZ) END"""
 
@@ -50,7 +50,7 @@ STREAM_INGEST_SQL = _stream_ingest_sql()
 STREAM_USER_ROLLUP_SQL = _stream_user_rollup_sql()
 
 STREAM_DEDUPE_RECORDS_SQL = f"""
-WITH p AS (SELECT *, {_PARSED} AS ts FROM star_records)
+WITH p AS (SELECT *, {PARSED_INSTANT_SQL} AS ts FROM star_records)
 SELECT login, repo_name, ts AS starred_at, user_id, user_type, load_id AS first_load_id FROM (
   SELECT *, row_number() OVER (PARTITION BY login, repo_name, ts
                                ORDER BY load_id ASC, user_id DESC NULLS LAST, (user_type IS NOT NULL) DESC) AS rn
@@ -64,7 +64,7 @@ FROM ({STREAM_DEDUPE_RECORDS_SQL}) s GROUP BY ALL
 """
 
 
-def _table_files(folder: str, name: str) -> str:
+def table_files(folder: str, name: str) -> str:
     """A pattern for exactly one table: a stream takes the single file or folder that it matches."""
     return f"{folder.rstrip('/')}/{{{name}.parquet}}"
 
@@ -72,22 +72,22 @@ def _table_files(folder: str, name: str) -> str:
 def stream_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream landed responses into the raw table, restartable from its checkpoint."""
     run = run_dir or new_run_dir(spark, "stream_ingest")
-    return jobs.stream_ingest(spark, _table_files(folder, "star_pages"), raw_stars(spark, folder), f"{run}/state", f"{run}/checkpoint")
+    return jobs.stream_ingest(spark, table_files(folder, "star_pages"), raw_stars(spark, folder), f"{run}/state", f"{run}/checkpoint")
 
 
 def stream_user_rollup(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream extracted records into raw and keep the enriched layer and rollup current."""
     run = run_dir or new_run_dir(spark, "stream_user_rollup")
-    return jobs.stream_user_rollup(spark, _table_files(folder, "star_records"), raw_stars(spark, folder), f"{run}/state", f"{run}/checkpoint")
+    return jobs.stream_user_rollup(spark, table_files(folder, "star_records"), raw_stars(spark, folder), f"{run}/state", f"{run}/checkpoint")
 
 
 def stream_dedupe_records(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Distinct stars of the record stream."""
     run = run_dir or new_run_dir(spark, "stream_dedupe_records")
-    return jobs.stream_dedupe_records(spark, _table_files(folder, "star_records"), f"{run}/state", f"{run}/checkpoint")
+    return jobs.stream_dedupe_records(spark, table_files(folder, "star_records"), f"{run}/state", f"{run}/checkpoint")
 
 
 def stream_repo_hourly_stars(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Hourly distinct stars and stargazers per repository from the record stream."""
     run = run_dir or new_run_dir(spark, "stream_repo_hourly_stars")
-    return jobs.stream_repo_hourly_stars(spark, _table_files(folder, "star_records"), f"{run}/state", f"{run}/checkpoint")
+    return jobs.stream_repo_hourly_stars(spark, table_files(folder, "star_records"), f"{run}/state", f"{run}/checkpoint")
