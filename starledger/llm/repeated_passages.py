@@ -60,32 +60,37 @@ def anchors(words: np.ndarray, last: np.ndarray, window: int, anchor: int) -> tu
 
 
 def _repeated(rows: DataFrame, first_too: bool) -> DataFrame:
-    """(doc, twin, place) of the rows whose ``hash`` occurs more than once, with or without its first.
+    """(doc, twin, place) of the rows of ``_places`` whose run occurs more than once, with or without its first.
 
     Equal hashes lie next to each other in a sorted partition, so they are compared as they
     stream by and no group is ever held. Rows that are wholly equal count once.
     """
     names = ["doc", "twin", "place"]
 
+    def listed(rows: pa.Table, keep: np.ndarray) -> list[pa.RecordBatch]:
+        rows = rows.filter(pa.array(keep)).select(names)
+        place = rows["place"].to_numpy()
+        return rows.set_column(2, "place", pa.array(np.where(place < 0, ~place, place))).to_batches()
+
     def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, repeats = None, False  # the last row so far, held until its successor is known
         for batch in batches:
             rows = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
             columns = [c.to_numpy() for c in rows.columns]
             new = np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[:len(rows)]
-            rows, value = rows.filter(pa.array(new)), columns[0][new]
+            rows, (value, check, *_, place) = rows.filter(pa.array(new)), [c[new] for c in columns]
             if not len(value):
                 continue
-            same = value[1:] == value[:-1]
-            keep = np.append(repeats, same)
+            same = (value[1:] == value[:-1]) & (check[1:] == check[:-1])
+            keep = np.append(repeats, same) | (place < 0)
             if first_too:
                 keep[:-1] |= same
             waiting, repeats = rows.slice(len(rows) - 1).to_batches()[0], bool(keep[-1])
-            yield from rows.slice(0, len(rows) - 1).filter(pa.array(keep[:-1])).select(names).to_batches()
+            yield from listed(rows.slice(0, len(rows) - 1), keep[:-1])
         if repeats:
-            yield waiting.select(names)
+            yield from listed(pa.Table.from_batches([waiting]), np.array([True]))
 
-    return rows.repartition("hash").sortWithinPartitions("hash", *names).mapInArrow(flag, "doc bigint, twin int, place int")
+    return rows.repartition("hash").sortWithinPartitions("hash", "check", *names).mapInArrow(flag, "doc bigint, twin int, place int")
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -96,11 +101,30 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         yield batch.slice(first, len(offsets) - 1), words, owner, np.append(0, last[:-1]), last
 
 
-def _places(rows: pa.RecordBatch, hashes: np.ndarray, owner: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    owner = pa.array(owner)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(hashes.view(np.int64)), rows.column(0).take(owner), rows.column(1).take(owner), pa.array(places.astype(np.int32))],
-        ["hash", "doc", "twin", "place"])
+def _places(rows: pa.RecordBatch, hashes: np.ndarray, check: np.ndarray, owner: np.ndarray, places: np.ndarray, first_too: bool) -> pa.RecordBatch:
+    """(hash, check, doc, twin, place) of the runs of a slice, for ``_repeated``.
+
+    Runs that the slice alone shows to be repeats have ``~place``. All but the first of them need no
+    further comparison and get a hash of their own. So a passage that is in every document sends one row
+    a slice to the task of its hash, and the rest are dealt over all tasks.
+    """
+    doc, twin = (rows.column(i).to_numpy() for i in (0, 1))
+    by_id = np.lexsort((twin, doc))
+    other = np.append(False, (np.diff(doc[by_id]) != 0) | (np.diff(twin[by_id]) != 0))
+    rank = np.empty(len(doc), np.int64)
+    rank[by_id] = np.cumsum(other)
+
+    order = np.lexsort((places, rank[owner], hashes))
+    hashes, check, owner, places = hashes[order], check[order], owner[order], places[order].astype(np.int32)
+    same = np.append(False, (hashes[1:] == hashes[:-1]) & (check[1:] == check[:-1]))[:len(hashes)]
+    copy = same & np.append(False, (np.diff(rank[owner]) == 0) & (np.diff(places) == 0))[:len(hashes)]
+    hashes, check, owner, places, same = (x[~copy] for x in (hashes, check, owner, places, same))
+    known = same.copy()
+    if first_too:
+        known[:-1] |= same[1:]
+    own = mixed(hashes + mixed(doc[owner].astype(_U64), 5) + places.astype(_U64), 6)
+    columns = [np.where(same, own, hashes).view(np.int64), check, doc[owner], twin[owner], np.where(known, ~places, places)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "check", "doc", "twin", "place"])
 
 
 def _covered(listed: pa.ListArray, firsts: np.ndarray, before: int, after: int, size: int, lasts: np.ndarray) -> np.ndarray:
@@ -120,7 +144,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     with another text are ordered by a hash of the text; rows that repeat both are one document.
     Rows without an id come last. Columns of ``docs`` with these names are replaced.
 
-    Runs are equal if their 64-bit hashes are.
+    Runs are equal if 96 bits of their hashes are.
     """
     added = ["n_words", "n_removed", "kept_text"]
     kept = [c for c in docs.columns if c not in added]
@@ -135,16 +159,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             for rows, words, owner, first, last in _slices(batch):
                 at, hashes = anchors(words, last[owner], window, anchor)
-                yield _places(rows, hashes, owner[at], at - first[owner[at]])
+                yield _places(rows, hashes, np.zeros(len(at), np.int32), owner[at], at - first[owner[at]], first_too=True)
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words, owner, first, last in _slices(batch):
                 near = _covered(rows.column(3), first, reach - 1, 1, len(words), last)
                 at = np.flatnonzero(near & (np.arange(len(words)) + window <= last[owner]))
-                yield _places(rows, run_hashes(words, window, 1)[at], owner[at], at - first[owner[at]])
+                check = (run_hashes(words, window, 2)[at] >> _U64(32)).astype(np.uint32).view(np.int32)
+                yield _places(rows, run_hashes(words, window, 1)[at], check, owner[at], at - first[owner[at]], first_too=False)
 
-    found = "hash bigint, doc bigint, twin int, place int"
+    found = "hash bigint, check int, doc bigint, twin int, place int"
 
     def per_document(places: DataFrame) -> DataFrame:
         return places.groupBy("doc", "twin").agg(F.collect_list("place").alias("places"))

@@ -11,6 +11,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -168,6 +169,17 @@ def test_pairs_are_compared_in_the_first_band_they_share(spark):
     assert [tuple(r) for r in near_dedup._missing_links(members, none, sketches, sets, 80).collect()] == [(2, 3)]
 
 
+def test_a_common_passage_sends_one_row_a_slice_to_its_hash():
+    rows = pa.record_batch({"doc": pa.array([7, 3, 5, 3]), "twin": pa.array([0, 1, 0, 1], pa.int32())})
+    owner, places = np.array([0, 0, 1, 2, 3]), np.array([4, 9, 2, 0, 2])  # rows 1 and 3 are the same document
+    hashes, check = np.array([11, 12, 11, 11, 11], np.uint64), np.zeros(5, np.int32)
+    for first_too, first_place in ((True, ~2), (False, 2)):
+        got = repeated_passages._places(rows, hashes, check, owner, places, first_too).to_pylist()
+        assert [(r["doc"], r["place"]) for r in got if r["hash"] == 11] == [(3, first_place)]
+        assert [(r["doc"], r["place"]) for r in got if r["hash"] == 12] == [(7, 9)]
+        assert sorted((r["doc"], r["place"]) for r in got if r["hash"] not in (11, 12)) == [(5, ~0), (7, ~4)]
+
+
 def test_repeated_passages_match_brute_force(spark):
     passage, base = words(30, 7), [words(60, s) for s in range(6)]
     texts = [base[0] + passage + base[1], base[2] + passage, passage[:19] + base[3], ["la"] * 50, base[4], base[4], passage[5:27] + base[5] + passage, []]
