@@ -105,8 +105,9 @@ def _places(rows: pa.RecordBatch, hashes: np.ndarray, check: np.ndarray, owner:
     """(hash, check, doc, twin, place) of the runs of a slice, for ``_repeated``.
 
     Runs that the slice alone shows to be repeats have ``~place``. All but the first of them need no
-    further comparison and get a hash of their own. So a passage that is in every document sends one row
-    a slice to the task of its hash, and the rest are dealt over all tasks.
+    further comparison and get the hash of their stretch of the document. So a passage that is in every
+    document sends one row a slice to the task of its hash, and the rest are dealt over all tasks. Rows
+    stay in the order of the text, in which shuffle files compress best.
     """
     doc, twin = (rows.column(i).to_numpy() for i in (0, 1))
     by_id = np.lexsort((twin, doc))
@@ -122,9 +123,10 @@ def _places(rows: pa.RecordBatch, hashes: np.ndarray, check: np.ndarray, owner:
     known = same.copy()
     if first_too:
         known[:-1] |= same[1:]
-    own = mixed(hashes + mixed(doc[owner].astype(_U64), 5) + places.astype(_U64), 6)
-    columns = [np.where(same, own, hashes).view(np.int64), check, doc[owner], twin[owner], np.where(known, ~places, places)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "check", "doc", "twin", "place"])
+    stretch = mixed(mixed(doc[owner].astype(_U64), 5) + (places >> 10).astype(_U64), 6)
+    columns = [np.where(same, stretch, hashes).view(np.int64), np.where(same, np.int32(0), check), doc[owner], twin[owner], np.where(known, ~places, places)]
+    in_text = np.argsort(order[~copy])
+    return pa.RecordBatch.from_arrays([pa.array(c[in_text]) for c in columns], ["hash", "check", "doc", "twin", "place"])
 
 
 def _covered(listed: pa.ListArray, firsts: np.ndarray, before: int, after: int, size: int, lasts: np.ndarray) -> np.ndarray:
