@@ -20,12 +20,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import utc_date
 from starledger.operators import quality
 from starledger.operators.incremental import EPOCH, RAW_COLUMNS
 from starledger.operators.walks import WHOLE_ENDS, follow_walks, kept_records, listed_crawls, received_answers
 from starledger.plans.common import raw_stars
 from starledger.plans.daily_jobs import GATED_STEPS, STEP_SCHEMA, gated_build_steps
-from starledger.plans.ingest_jobs import HOME, merge_by_month, page_record_winners, replayed_raw, star_month
+from starledger.plans.ingest_jobs import HOME, page_record_winners, replayed_raw, stage_batch, stage_homes, stored_by_home
 from starledger.session import new_run_dir
 from starledger.sources.tables import is_written, overwrite_partitions, read_table, write_table
 
@@ -35,6 +36,12 @@ REPORT_SCHEMA = ("crawl_id bigint, repo_name string, started_at timestamp, curso
                  "inserted bigint, replaced bigint, ended string")
 
 
+def _home():
+    """The partition of a new row: the UTC month of its star time, as ``yyyymm``."""
+    day = utc_date(F.col("starred_at"))
+    return F.year(day) * 100 + F.month(day)
+
+
 def _reports(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The reports of all runs so far."""
     paths, batch = [], 0
@@ -60,7 +67,7 @@ def _run(spark: SparkSession, answers: DataFrame, crawls: DataFrame, state_dir:
     crawls = crawls.join(_cursors(spark, state_dir), "repo_name", "left")
     landing, staged = f"{step_dir}/landing", f"{step_dir}/merged"
     if is_written(spark, staged):
-        # Stopped while the months were swapped in: the staged ones are complete.
+        # Stopped while the homes were swapped in: the staged ones are complete.
         followed, kept, batch, merged = (spark.read.parquet(f"{step_dir}/{n}") for n in ("followed", "kept", "batch", "merged"))
     else:
         answers = answers.join(crawls.select("crawl_id"), "crawl_id", "left_semi")
@@ -69,7 +76,9 @@ def _run(spark: SparkSession, answers: DataFrame, crawls: DataFrame, state_dir:
         kept = write_table(kept_records(landed, followed), f"{step_dir}/kept")
         winners = page_record_winners(kept.filter(F.col("login").isNotNull())).join(
             crawls.select("crawl_id", F.col("started_at").alias("loaded_at")), "crawl_id")
-        batch, merged = merge_by_month(spark, f"{state_dir}/raw_stars", winners.select(*RAW_COLUMNS), step_dir)
+        stored = stored_by_home(spark, f"{state_dir}/raw_stars")
+        batch, touched = stage_batch(stored, winners.select(*RAW_COLUMNS, _home().alias(HOME)), step_dir)
+        merged = stage_homes(stored, batch, set(touched), step_dir)
     if merged:
         overwrite_partitions(merged, f"{state_dir}/raw_stars", HOME)
     walked = followed.groupBy("crawl_id").agg(F.sum("received").alias("responses"), F.max("ended").alias("ended"))
@@ -102,7 +111,7 @@ def fetch_and_load(spark: SparkSession, answers: DataFrame, raw: DataFrame, stat
     time that freshness is judged at, by default that of the batch's last answer.
     """
     if not is_written(spark, f"{state_dir}/cursors"):
-        write_table(raw.select(*RAW_COLUMNS).withColumn(HOME, star_month()), f"{state_dir}/raw_stars", partition_by=[HOME])
+        write_table(raw.select(*RAW_COLUMNS).withColumn(HOME, _home()), f"{state_dir}/raw_stars", partition_by=[HOME])
         write_table(raw.groupBy("repo_name").agg(F.max("starred_at").alias("cursor_before")), f"{state_dir}/cursors")
     number, resumed = 0, True
     while resumed:

@@ -218,3 +218,31 @@ def test_checks_fail_on_dirty_rows(spark, request, fixture):
     assert ("base", "user_type", "accepted_values") in failing
     assert ("base", "user_type", "not_null") in failing
     assert ("rollup", "user_id", "unique") in failing
+
+
+def test_a_load_rewrites_only_rows_that_loads_bring(spark, monkeypatch):
+    at = "timestamp'2026-10-01 00:00:00' + make_dt_interval(0, 0, 0, id)"
+    raw = spark.range(300).selectExpr("concat('u', id) AS login", "id AS user_id", "'User' AS user_type", "'o/r' AS repo_name",
+                                      f"{at} AS starred_at", f"{at} AS loaded_at")
+    # Load 1 brings u0 to u9, load 2 brings u5 to u14, load 3 brings u295 to u304.
+    records = spark.range(30).selectExpr("id div 10 + 1 AS load_id", "id % 10 + element_at(array(0, 5, 295), int(id div 10 + 1)) AS id").selectExpr(
+        "load_id", f"{at} AS extracted_at", "concat('u', id) AS login", "id AS user_id", "'User' AS user_type", "'o/r' AS repo_name",
+        "concat('2026-10-0', load_id + 1, 'T00:00:00Z') AS starred_at")
+    swap, swapped = ingest_jobs.overwrite_partitions, []
+
+    def counted(merged, *args):
+        swapped.append(merged.count())
+        swap(merged, *args)
+
+    monkeypatch.setattr(ingest_jobs, "overwrite_partitions", counted)
+    run = _tmp()
+    steps = ingest_jobs.replay_loads(spark, raw, records, run).orderBy("load_id").collect()
+    assert [(s.inserted, s.replaced, s.rows_after) for s in steps] == [(0, 10, 300), (0, 10, 300), (5, 5, 305)]
+    assert len(swapped) == 3 and max(swapped) <= 15
+    assert same_bag(rows_of(ingest_jobs.replayed_raw(spark, run)), rows_of(incremental.merge_upsert(raw, records)))
+
+    # A load that only a later call brings also finds rows that no load had touched.
+    run = _tmp()
+    ingest_jobs.replay_loads(spark, raw, records.filter("load_id < 3"), run)
+    assert ingest_jobs.replay_loads(spark, raw, records, run).orderBy("load_id").collect() == steps
+    assert same_bag(rows_of(ingest_jobs.replayed_raw(spark, run)), rows_of(incremental.merge_upsert(raw, records)))
