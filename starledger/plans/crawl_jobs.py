@@ -2,10 +2,10 @@
 
 All state lives in one folder, so each run starts where the last one ended:
 
-    raw_stars          the raw table, partitioned by home month; a run rewrites only the months it touches
+    raw_stars          the raw table, partitioned by repository; a run rewrites only those it crawls
     cursors            each repository's newest star in the table that the first run started from
     batch_<n>/crawls   the crawls that a call of the job found new, and their turn
-    batch_<n>/turn_<t> what one run did: answers landed, records kept, months merged, and its report
+    batch_<n>/turn_<t> what one run did: answers landed, records kept, repositories merged, and its report
     batch_<n>/steps    freshness and layer tests after the batch
 
 Crawls of one repository are applied one after another. Crawls of different repositories share
@@ -20,13 +20,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions import utc_date
 from starledger.operators import quality
 from starledger.operators.incremental import EPOCH, RAW_COLUMNS
 from starledger.operators.walks import WHOLE_ENDS, follow_walks, kept_records, listed_crawls, received_answers
 from starledger.plans.common import raw_stars
 from starledger.plans.daily_jobs import GATED_STEPS, STEP_SCHEMA, gated_build_steps
-from starledger.plans.ingest_jobs import HOME, page_record_winners, replayed_raw, stage_batch, stage_homes, stored_by_home
+from starledger.plans.ingest_jobs import HOME, in_homes, page_record_winners, replayed_raw, stage_batch, stage_homes, stored_by_home
 from starledger.session import new_run_dir
 from starledger.sources.tables import is_written, overwrite_partitions, read_table, write_table
 
@@ -36,10 +35,13 @@ REPORT_SCHEMA = ("crawl_id bigint, repo_name string, started_at timestamp, curso
                  "inserted bigint, replaced bigint, ended string")
 
 
+# Repositories are dealt over this many partitions at most, however many are tracked.
+HOMES = 256
+
+
 def _home():
-    """The partition of a new row: the UTC month of its star time, as ``yyyymm``."""
-    day = utc_date(F.col("starred_at"))
-    return F.year(day) * 100 + F.month(day)
+    """The partition of a row's repository."""
+    return F.pmod(F.xxhash64("repo_name"), F.lit(HOMES))
 
 
 def _reports(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -77,7 +79,8 @@ def _run(spark: SparkSession, answers: DataFrame, crawls: DataFrame, state_dir:
         winners = page_record_winners(kept.filter(F.col("login").isNotNull())).join(
             crawls.select("crawl_id", F.col("started_at").alias("loaded_at")), "crawl_id")
         stored = stored_by_home(spark, f"{state_dir}/raw_stars")
-        batch, touched = stage_batch(stored, winners.select(*RAW_COLUMNS, _home().alias(HOME)), step_dir)
+        crawled = {r[0] for r in crawls.select(_home()).distinct().collect()}
+        batch, touched = stage_batch(stored.filter(in_homes(crawled)), winners.select(*RAW_COLUMNS, _home().alias(HOME)), step_dir)
         merged = stage_homes(stored, batch, set(touched), step_dir)
     if merged:
         overwrite_partitions(merged, f"{state_dir}/raw_stars", HOME)

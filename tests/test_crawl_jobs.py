@@ -9,7 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.operators.pages import classify_responses
+from starledger.operators.pages import RESPONSE_SCHEMA, classify_responses
 from starledger.plans import crawl_jobs
 from starledger.session import new_run_dir
 from starledger.sources.tables import read_table
@@ -109,3 +109,23 @@ def test_crawls_match_a_simulated_walk_also_after_a_stop(spark, inputs, monkeypa
     # Nothing new: no crawl is applied twice.
     before = len(calls)
     assert rows(crawl_jobs.fetch_and_load(spark, answers, raw, state)) == expected and len(calls) == before
+
+
+def test_a_run_rewrites_only_crawled_repositories(spark, monkeypatch):
+    raw = spark.range(400).selectExpr("concat('u', id) AS login", "id AS user_id", "'User' AS user_type", "concat('o/r', id % 4) AS repo_name",
+                                      "timestamp'2026-10-01 00:00:00' AS starred_at", "timestamp'2026-10-01 06:00:00' AS loaded_at")
+    # An answer made up for the test: one new star, on the day of the newest one known.
+    body = json.dumps([{"starred_at": "2026-10-01T05:00:00Z", "user": {"login": "new", "id": 1000, "type": "User"}}])
+    answers = spark.createDataFrame([(1, "o/r1", 1, 1, dt.datetime(2026, 10, 1, 7), 4000, None, body)], RESPONSE_SCHEMA)
+    swap, swapped = crawl_jobs.overwrite_partitions, []
+
+    def seen(merged, *args):
+        swapped.append({(r.repo_name, r["count"]) for r in merged.groupBy("repo_name").count().collect()})
+        swap(merged, *args)
+
+    monkeypatch.setattr(crawl_jobs, "overwrite_partitions", seen)
+    state = new_run_dir(spark, "test_state")
+    report = crawl_jobs.fetch_and_load(spark, answers, raw, state).first()
+    assert (report.inserted, report.replaced, report.ended) == (1, 0, "open")
+    assert swapped == [{("o/r1", 101)}]
+    assert len(loaded(spark, state)) == 401
