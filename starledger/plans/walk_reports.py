@@ -50,4 +50,4 @@ def coordinated_stargazers(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     columns = ["user_id", "repo_name", "starred_at"]
     people = [t.filter("user_type = 'User'").select(*columns) for t in (raw_stars(spark, folder), star_records_from_pages(repo_walks(spark, folder)))]
-    return coordination.coordinated_groups(people[0].unionByName(people[1]).dropna().distinct())
+    return coordination.coordinated_groups(people[0].unionByName(people[1]).dropna())

@@ -65,3 +65,16 @@ def test_coordinated_accounts_match_brute_force(spark):
     assert 20 < len(expected)
     assert {tuple(r) for r in coordination.coordinated_groups(table).collect()} == expected
     assert coordination.coordinated_groups(table.limit(0)).count() == 0
+
+
+def test_stars_are_gathered_once_and_accounts_compared_where_they_meet(spark):
+    ensure_checkpoint_dir(spark)
+    path = new_run_dir(spark, "test_stars")
+    # Made up: 40 accounts star one repository in the same minute, and 0 and 1 three others together as well.
+    stars = spark.range(160).selectExpr("id % 40 AS user_id", "concat('o/', id div 40) AS repo_name",
+                                        "timestamp'2026-03-01' + make_dt_interval(0, IF(id < 40 OR id % 40 < 2, 0, int(id))) AS starred_at")
+    stars.unionByName(stars).write.parquet(f"{path}/stars")
+    pairs = coordination.coordinated_pairs(spark.read.parquet(f"{path}/stars"), dt.timedelta(minutes=10), 3)
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and "array_intersect" in plan
