@@ -61,9 +61,22 @@ def with_login_at(stars: DataFrame, sightings: DataFrame) -> DataFrame:
     return same_day.join(days, ["user_id", "_day"]).select("_star.*", F.coalesce("_same_day", "_before", "_first").alias("login"))
 
 
-def star_warehouse(tracked: DataFrame, sightings: DataFrame) -> DataFrame:
-    """One row per star of a tracked repository: account, repository and instant, from whichever source."""
+def account_logins(sightings: DataFrame) -> DataFrame:
+    """(user_id, login, renamed): a login of each account, and whether it was seen under others too."""
+    logins = sightings.groupBy("user_id").agg(F.min("login").alias("login"), F.max("login").alias("_last"))
+    return logins.select("user_id", "login", (F.col("login") != F.col("_last")).alias("renamed"))
+
+
+def star_warehouse(tracked: DataFrame, sightings: DataFrame, accounts: DataFrame, renamed: DataFrame) -> DataFrame:
+    """One row per star of a tracked repository: account, repository and instant, from whichever source.
+
+    ``accounts`` is what ``account_logins`` finds, and ``renamed`` the ids of those with several logins. Most accounts keep
+    their login; only the stars of the others are placed among their sightings. Store ``renamed`` first: its size
+    then tells whether it can be broadcast.
+    """
     stars = sightings.filter("repo_id is not null and starred_at is not null").groupBy("user_id", "repo_id", "starred_at").agg(
         F.min("seen_at").alias("first_seen"), F.max("archived").alias("archived"))
-    return with_login_at(stars, sightings).join(tracked.select("repo_id", "repo_name"), "repo_id").select(
+    named = stars.join(accounts.filter("not renamed").drop("renamed"), "user_id").unionByName(
+        with_login_at(stars.join(renamed, "user_id", "left_semi"), sightings.join(renamed, "user_id", "left_semi")))
+    return named.join(tracked.select("repo_id", "repo_name"), "repo_id").select(
         "user_id", "repo_id", "starred_at", "repo_name", "login", "first_seen", "archived")

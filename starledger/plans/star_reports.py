@@ -85,7 +85,9 @@ def star_warehouse(spark: SparkSession, folder: str, run_dir: str | None = None)
     run, tracked = run_dir or new_run_dir(spark, "star_warehouse"), tracked_repos(spark, folder)
     listed = write_table(star_records_from_pages(star_pages(spark, folder)), f"{run}/page_records")
     seen = warehouse.account_sightings(tracked, raw_stars(spark, folder), star_records(spark, folder), listed, watch_archive(spark, folder))
-    return write_table(warehouse.star_warehouse(tracked, seen), f"{run}/stars")
+    accounts = write_table(warehouse.account_logins(seen), f"{run}/accounts")
+    renamed = write_table(accounts.filter("renamed").select("user_id"), f"{run}/renamed")
+    return write_table(warehouse.star_warehouse(tracked, seen, accounts, renamed), f"{run}/stars")
 
 
 def trace_stars(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -109,3 +109,25 @@ def test_leaderboard_goes_on_where_it_stopped(spark, sf001):
         append_table(landed.coalesce(1), f"{run}/landing")
         board = stream_leaderboard(spark, f"{run}/landing", tracked, raw, f"{run}/state", f"{run}/checkpoint")
     assert same_bag(rows_of(board), sql_rows(duck(sf001), star_reports.STREAM_LEADERBOARD_SQL))
+
+
+def test_only_renamed_accounts_are_placed_among_their_sightings(spark, monkeypatch):
+    day = lambda d: dt.datetime(2026, 5, d)
+    seen = spark.createDataFrame(
+        [(1, "ann", 7, day(2), day(9), False), (1, "ann", 7, day(2), day(3), True), (1, "ann", None, None, day(1), True),
+         (2, "bob", 7, day(4), day(4), False), (2, "rob", 7, day(6), day(6), False), (2, "bob", 7, day(8), day(8), False)],
+        "user_id long, login string, repo_id long, starred_at timestamp, seen_at timestamp, archived boolean")
+    place, placed = warehouse.with_login_at, []
+
+    def counted(stars, sightings):
+        placed.append((stars.count(), sightings.count()))
+        return place(stars, sightings)
+
+    monkeypatch.setattr(warehouse, "with_login_at", counted)
+    accounts = warehouse.account_logins(seen)
+    tracked = spark.createDataFrame([(7, "o/r")], "repo_id long, repo_name string")
+    got = warehouse.star_warehouse(tracked, seen, accounts, accounts.filter("renamed").select("user_id"))
+    assert {tuple(r) for r in got.collect()} == {
+        (1, 7, day(2), "o/r", "ann", day(3), True), (2, 7, day(4), "o/r", "bob", day(4), False),
+        (2, 7, day(6), "o/r", "rob", day(6), False), (2, 7, day(8), "o/r", "bob", day(8), False)}
+    assert placed == [(3, 3)]
