@@ -36,7 +36,7 @@ REPORT_SCHEMA = ("crawl_id bigint, repo_name string, started_at timestamp, curso
 
 
 # Repositories are dealt over this many partitions at most, however many are tracked.
-HOMES = 256
+HOMES = 4096
 
 
 def _home():
