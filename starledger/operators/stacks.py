@@ -9,6 +9,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.session import ensure_checkpoint_dir
+
 LEAST_SIZE = 3
 
 _STACKS = "stack string, size int, accounts bigint, share double, lift double"
@@ -20,12 +22,14 @@ def tool_stacks(enriched: DataFrame, min_share: float = 0.01) -> DataFrame:
     ``lift`` tells how many times more accounts that is than if each repository were starred
     independently. Rows without an account id are left out.
 
-    Sets are found by parallel FP-growth. Accounts with fewer repositories than the smallest set
-    count for the shares only. Single repositories of a sufficient share are broadcast; there are at
+    Sets are found by parallel FP-growth. It reads the accounts several times, and the shares do too, so
+    each account's repositories are gathered once and checkpointed. Accounts with fewer repositories than the
+    smallest set count for the shares only. Single repositories of a sufficient share are broadcast; there are at
     most as many as ``1 / min_share`` times the mean number of repositories per account.
     """
     spark = enriched.sparkSession
-    accounts = enriched.filter("user_id is not null").groupBy("user_id").agg(F.collect_set("repo_name").alias("items"))
+    ensure_checkpoint_dir(spark)
+    accounts = enriched.filter("user_id is not null").groupBy("user_id").agg(F.collect_set("repo_name").alias("items")).select("items").checkpoint()
     total, able = accounts.agg(F.count(F.lit(1)), F.count_if(F.size("items") >= LEAST_SIZE)).first()
     needed = max(1, math.ceil(Fraction(str(min_share)) * total))
     if able < needed:

@@ -96,6 +96,21 @@ def test_stacks_equal_a_count_of_every_subset(spark, sf0001, min_share):
     assert all(r[3:] == pytest.approx(lifts[r[0]]) for r in got)
 
 
+def test_stacks_read_the_stars_once_with_nulls_and_repeats(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(user, repo) for user in (1, 2, 3) for repo in ("a/a", "b/b", "c/c", "c/c", None)] + [(4, None), (None, "a/a"), (None, None)]
+    schema = "user_id bigint, repo_name string"
+    got = rows_of(stacks.tool_stacks(spark.createDataFrame(rows, schema).mapInArrow(counted, schema), 0.5))
+    assert got == [("a/a,b/b,c/c", 3, 3, 0.75, round(0.75 / 0.75 ** 3, 9))]
+    assert read.value == len(rows)
+
+
 def test_stacks_of_no_accounts(spark):
     assert stacks.tool_stacks(spark.createDataFrame([], "user_id bigint, repo_name string")).count() == 0
 
