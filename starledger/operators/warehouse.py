@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import iso_instant, utc_date
 from starledger.operators.archive import STAR_ACTION, STAR_EVENT
+from starledger.session import ensure_checkpoint_dir
 
 
 def account_sightings(tracked: DataFrame, raw: DataFrame, records: DataFrame, page_records: DataFrame, archive: DataFrame) -> DataFrame:
@@ -67,16 +68,22 @@ def account_logins(sightings: DataFrame) -> DataFrame:
     return logins.select("user_id", "login", (F.col("login") != F.col("_last")).alias("renamed"))
 
 
+def _distinct_stars(sightings: DataFrame) -> DataFrame:
+    """Each star of a tracked repository once, with when it was first seen and whether the archive has it."""
+    return sightings.filter("repo_id is not null and starred_at is not null").groupBy("user_id", "repo_id", "starred_at").agg(
+        F.min("seen_at").alias("first_seen"), F.max("archived").alias("archived"))
+
+
 def star_warehouse(tracked: DataFrame, sightings: DataFrame, accounts: DataFrame, renamed: DataFrame) -> DataFrame:
     """One row per star of a tracked repository: account, repository and instant, from whichever source.
 
     ``accounts`` is what ``account_logins`` finds, and ``renamed`` the ids of those with several logins. Most accounts keep
-    their login; only the stars of the others are placed among their sightings. Store ``renamed`` first: its size
-    then tells whether it can be broadcast.
+    their login; only the stars of the others are placed among their sightings. These are read several times, so they are
+    picked out of all sources once and checkpointed. Store ``renamed`` first: its size then tells whether it can be broadcast.
     """
-    stars = sightings.filter("repo_id is not null and starred_at is not null").groupBy("user_id", "repo_id", "starred_at").agg(
-        F.min("seen_at").alias("first_seen"), F.max("archived").alias("archived"))
-    named = stars.join(accounts.filter("not renamed").drop("renamed"), "user_id").unionByName(
-        with_login_at(stars.join(renamed, "user_id", "left_semi"), sightings.join(renamed, "user_id", "left_semi")))
+    ensure_checkpoint_dir(sightings.sparkSession)
+    of_renamed = sightings.join(renamed, "user_id", "left_semi").checkpoint()
+    named = _distinct_stars(sightings).join(accounts.filter("not renamed").drop("renamed"), "user_id").unionByName(
+        with_login_at(_distinct_stars(of_renamed), of_renamed))
     return named.join(tracked.select("repo_id", "repo_name"), "repo_id").select(
         "user_id", "repo_id", "starred_at", "repo_name", "login", "first_seen", "archived")

@@ -146,3 +146,25 @@ def test_only_renamed_accounts_are_placed_among_their_sightings(spark, monkeypat
         (1, 7, day(2), "o/r", "ann", day(3), True), (2, 7, day(4), "o/r", "bob", day(4), False),
         (2, 7, day(6), "o/r", "rob", day(6), False), (2, 7, day(8), "o/r", "bob", day(8), False)}
     assert placed == [(3, 3)]
+
+
+def test_warehouse_picks_out_renamed_accounts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    day = lambda d: dt.datetime(2026, 5, d)
+    rows = [(1, "ann", 7, day(2), day(2), False), (2, "bob", 7, day(4), day(4), False), (2, "bob", 7, day(4), day(4), False),
+            (2, "rob", None, None, day(5), True), (2, "rob", 7, None, day(5), True), (2, "bob", 7, day(6), day(8), True), (None, "eve", 7, day(1), day(1), True)]
+    schema = "user_id long, login string, repo_id long, starred_at timestamp, seen_at timestamp, archived boolean"
+    accounts = spark.createDataFrame([(1, "ann", False), (2, "bob", True)], "user_id long, login string, renamed boolean")
+    tracked = spark.createDataFrame([(7, "o/r")], "repo_id long, repo_name string")
+    seen = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    got = warehouse.star_warehouse(tracked, seen, accounts, accounts.filter("renamed").select("user_id")).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (1, 7, day(2), "o/r", "ann", day(2), False), (2, 7, day(4), "o/r", "bob", day(4), False), (2, 7, day(6), "o/r", "rob", day(8), True)]
+    # Once for all stars, once for the renamed accounts.
+    assert read.value == 2 * len(rows)
