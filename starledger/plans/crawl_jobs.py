@@ -65,8 +65,11 @@ def _cursors(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, answers: DataFrame, crawls: DataFrame, state_dir: str, step_dir: str) -> None:
-    """Fetch, land and load one crawl per repository. After a stop, every part is done again or taken as written."""
-    crawls = crawls.join(_cursors(spark, state_dir), "repo_name", "left")
+    """Fetch, land and load one crawl per repository. After a stop, every part is done again or taken as written.
+
+    The crawls are stored with their cursors first: their size then tells that they can be broadcast to the answers.
+    """
+    crawls = write_table(crawls.join(_cursors(spark, state_dir), "repo_name", "left"), f"{step_dir}/crawls")
     landing, staged = f"{step_dir}/landing", f"{step_dir}/merged"
     if is_written(spark, staged):
         # Stopped while the homes were swapped in: the staged ones are complete.
@@ -76,8 +79,9 @@ def _run(spark: SparkSession, answers: DataFrame, crawls: DataFrame, state_dir:
         followed = write_table(follow_walks(answers, crawls), f"{step_dir}/followed")
         landed = write_table(received_answers(answers, followed), landing)
         kept = write_table(kept_records(landed, followed), f"{step_dir}/kept")
-        winners = page_record_winners(kept.filter(F.col("login").isNotNull())).join(
-            crawls.select("crawl_id", F.col("started_at").alias("loaded_at")), "crawl_id")
+        # Joined before the winners are picked, so that looking for their keys alone needs no other columns.
+        loaded = kept.filter(F.col("login").isNotNull()).join(crawls.select("crawl_id", F.col("started_at").alias("loaded_at")), "crawl_id")
+        winners = page_record_winners(loaded)
         stored = stored_by_home(spark, f"{state_dir}/raw_stars")
         crawled = {r[0] for r in crawls.select(_home()).distinct().collect()}
         batch, touched = stage_batch(stored.filter(in_homes(crawled)), winners.select(*RAW_COLUMNS, _home().alias(HOME)), step_dir)

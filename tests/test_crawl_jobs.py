@@ -129,3 +129,30 @@ def test_a_run_rewrites_only_crawled_repositories(spark, monkeypatch):
     assert (report.inserted, report.replaced, report.ended) == (1, 0, "open")
     assert swapped == [{("o/r1", 101)}]
     assert len(loaded(spark, state)) == 401
+
+
+def test_a_run_stores_its_crawls_and_looks_for_keys_alone(spark, monkeypatch):
+    raw = spark.createDataFrame([("a", 1, "User", "o/r", dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 1))],
+                                "login string, user_id bigint, user_type string, repo_name string, starred_at timestamp, loaded_at timestamp")
+    # An answer made up for the test, delivered twice: a repeated star, one without an account and one known already.
+    users = [{"login": "new", "id": 2, "type": "User"}, {"login": "new", "id": 2, "type": "User"}, None, {"login": "a", "id": 1, "type": "User"}]
+    body = json.dumps([{"starred_at": "2026-10-01T05:00:00Z", "user": u} for u in users])
+    answers = spark.createDataFrame([(1, "o/r", 1, 1, dt.datetime(2026, 10, 1, 7), 4000, None, body)] * 2, RESPONSE_SCHEMA)
+    follow, stage, read, plans = crawl_jobs.follow_walks, crawl_jobs.stage_batch, [], []
+
+    def followed(answers, crawls):
+        read.extend(crawls.inputFiles())
+        return follow(answers, crawls)
+
+    def staged(searched, winners, step_dir):
+        plans.append(winners.select("login", "repo_name")._jdf.queryExecution().optimizedPlan().toString())
+        return stage(searched, winners, step_dir)
+
+    monkeypatch.setattr(crawl_jobs, "follow_walks", followed)
+    monkeypatch.setattr(crawl_jobs, "stage_batch", staged)
+    state = new_run_dir(spark, "test_state")
+    report = crawl_jobs.fetch_and_load(spark, answers, raw, state).first()
+    assert (report.responses, report.records, report.inserted, report.replaced) == (1, 3, 1, 1)
+    assert set(loaded(spark, state)) == {("a", "o/r"), ("new", "o/r")}
+    assert read and {tuple(f.split("/")[-3:-1]) for f in read} == {("turn_1", "crawls")}
+    assert len(plans) == 1 and "max_by" not in plans[0]
